@@ -4,6 +4,8 @@ Times are shown as yyyy-MM-dd HH:mm:ss in the session zone.  Numbers are
 rounded half up; a null value prints as 'null'.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,11 +30,24 @@ def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("null"))
 
 
+def _fixed(col: str, spec: str) -> Column:
+    """A number formatted by ``spec`` (e.g. '%4.1f'); a null prints as 'null' in the same width."""
+    width = spec[1:spec.index(".")] if "." in spec else spec[1:-1]
+    null_text = F.format_string(f"%{width}s", F.lit("null"))
+    return F.when(F.col(col).isNull(), null_text).otherwise(F.format_string(spec, col))
+
+
+def _as_text_pattern(pattern: str) -> str:
+    """The pattern with its fixed-point conversions replaced by %s (pre-formatted by _fixed)."""
+    return re.sub(r"%\d*\.\d+f", "%s", pattern)
+
+
 def position_line() -> Column:
     """Task 1: a report inside the rectangle."""
     return F.concat(F.format_string(
-        POSITION_LINE, "id", "vtype", "ltype", "lat", "lng", "bearing", "lineid", "routeid",
-        "delay", _text(format_ms("lastupdate"))), F.lit(LINE_SUFFIX[1]))
+        _as_text_pattern(POSITION_LINE), "id", "vtype", "ltype", _fixed("lat", "%.4f"),
+        _fixed("lng", "%.4f"), _fixed("bearing", "%5.1f"), "lineid", "routeid",
+        _fixed("delay", "%4.1f"), _text(format_ms("lastupdate"))), F.lit(LINE_SUFFIX[1]))
 
 
 def final_stop_line() -> Column:
