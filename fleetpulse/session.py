@@ -62,3 +62,28 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED_KEY = "spark.fleetpulse.shippedPackage"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas state functions).
+
+    The package is zipped once per session into the shared checkpoint folder and
+    added with ``addPyFile``, which distributes it to every executor.
+    """
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_dir(spark)}/fleetpulse-pkg-{uuid.uuid4().hex[:8]}.zip"
+    with zipfile.ZipFile(local_path(target), "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_KEY, target)
