@@ -56,21 +56,26 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     blank and malformed lines.  The JSON is parsed once per line.
     """
     value = F.col(value_col)
-    parsed = lines.withColumn("_msg", message_column(value))
-    msg = F.col("_msg")
-    blank = is_blank(value)
+    # The parsed message and the blank test come out of a one-element generator
+    # so that they are plain attributes: filters on the outcome cannot be pushed
+    # below it and inline the JSON parse once per reference.  Every line is
+    # parsed exactly once.
+    probe = F.struct(message_column(value).alias("msg"), is_blank(value).alias("blank"))
+    parsed = lines.select("*", F.explode(F.array(probe)).alias("_p"))
+    msg = F.col("_p.msg")
+    blank = F.col("_p.blank")
     malformed = msg.isNull() | msg[CORRUPT_COLUMN].isNotNull()
     parsed_ok = ~blank & ~malformed
     cols = [F.when(parsed_ok, col).alias(name)
             for col, name in zip(report_columns(msg), REPORT_COLUMNS)]
-    out = parsed.select("*", *cols, malformed.alias("_malformed")).drop("_msg")
-    outcome = (F.when(blank, BLANK)
+    out = parsed.select("*", *cols, blank.alias("_blank"), malformed.alias("_malformed")).drop("_p")
+    outcome = (F.when(F.col("_blank"), BLANK)
                .when(F.col("_malformed"), MALFORMED)
                .when(F.col("id").isNull(), NO_ID)
                .when(F.col("lastupdate").isNull(), NO_TIME)
                .when(F.col("isinactive").isNull(), NO_ACTIVITY)
                .otherwise(OK))
-    return out.withColumn("outcome", outcome).drop("_malformed")
+    return out.withColumn("outcome", outcome).drop("_blank", "_malformed")
 
 
 def decodable(decoded: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def area_report_counts(inside: DataFrame, areas: DataFrame) -> DataFrame:
     per_vehicle = inside.groupBy("area_id", "id").agg(F.count(F.lit(1)).alias("_n"))
     per_area = per_vehicle.groupBy("area_id").agg(
         F.sum("_n").alias("reports"), F.count(F.lit(1)).alias("vehicles"))
-    return (areas.select("area_id", "name").join(per_area, "area_id", "left")
+    # One row per area holding something: bounded by the area count checked above.
+    return (areas.select("area_id", "name").join(F.broadcast(per_area), "area_id", "left")
             .select("area_id", "name", F.coalesce("reports", F.lit(0)).cast("long").alias("reports"),
                     F.coalesce("vehicles", F.lit(0)).cast("long").alias("vehicles")))
 

@@ -39,7 +39,8 @@ def in_bounding_box(reports: DataFrame, lat_min: float, lat_max: float, lng_min:
     lat, lng = F.col("lat"), F.col("lng")
     bounds = [F.lit(b).cast("double") for b in (lat_min, lat_max, lng_min, lng_max)]
     cond = ((lat >= bounds[0]) & (lat <= bounds[1]) & (lng >= bounds[2]) & (lng <= bounds[3]))
-    return reports.filter(F.coalesce(cond, F.lit(False)))
+    # A null coordinate or bound makes the condition null, which the filter drops.
+    return reports.filter(cond)
 
 
 def at_final_stop(reports: DataFrame, vtype: int = TROLLEYBUS) -> DataFrame:

@@ -73,3 +73,16 @@ def test_batch_merge_rerun_adds_nothing(spark, data_root, tmp_path):
     first = merge_into_archive(spark, path, _timed_reports(spark, data_dir))
     assert first > 0
     assert merge_into_archive(spark, path, _timed_reports(spark, data_dir)) == 0
+
+
+def test_area_occupancy_stream_equals_batch(spark, data_root):
+    from fleetpulse.operators.areas import reports_in_areas
+    from fleetpulse.sources.tables import read_areas
+    data_dir = f"{data_root}/{FOLDER}"
+    got = streams.area_occupancy_stream(spark, data_dir)
+    reports = on_time(spark, data_dir).select("id", "lat", "lng", "lastupdate")
+    inside = reports_in_areas(reports, read_areas(spark, data_dir))
+    want = (inside.withColumn("minute", F.date_trunc("minute", F.timestamp_millis("lastupdate")))
+            .groupBy("area_id", "minute")
+            .agg(F.countDistinct("id").alias("vehicles"), F.count(F.lit(1)).alias("reports")))
+    same(got.select("area_id", "minute", "vehicles", "reports"), want)
