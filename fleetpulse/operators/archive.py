@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.schema import REPORT_COLUMNS
+from fleetpulse.session import materialize
 
 
 def _same_report(left: str, right: str):
@@ -53,7 +54,7 @@ def merge_into_archive(spark, archive_path: str, feed_reports: DataFrame) -> int
     """
     archive = spark.read.parquet(archive_path)
     fresh = new_archive_rows(archive, feed_reports).select(*archive.columns)
-    staged = fresh.checkpoint(eager=True)
+    staged = materialize(fresh, "archive-additions")
     added = staged.count()
     if added:
         staged.write.mode("append").parquet(archive_path)

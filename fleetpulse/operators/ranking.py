@@ -2,8 +2,8 @@
 
 Rows are range-partitioned by the order and sorted within partitions; each row
 gets its position in its partition, and partitions get offsets from a summary
-with one row per partition.  The sorted frame is checkpointed so that both
-passes see the same partitioning.
+with one row per partition.  The sorted frame is written to the shared
+checkpoint folder and read back, so that both passes see the same rows and ids.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.session import checkpoint_dir
+from fleetpulse.session import checkpoint_dir, materialize
 
 _POS_BITS = 33
 
@@ -19,11 +19,10 @@ _POS_BITS = 33
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order`` over the whole frame."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "ranked")
     mid = F.col("_mid")
     ranged = (ranged.withColumn("_pid", F.shiftright(mid, _POS_BITS))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))))

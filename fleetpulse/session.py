@@ -55,6 +55,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` as a parquet table under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the table, not the plan)
+    and fixes the content of non-deterministic columns for every later use.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/fleetpulse-tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so that the path can be used by local Python code."""
     if path.startswith("file:"):
@@ -70,20 +82,45 @@ _SHIPPED_KEY = "spark.fleetpulse.shippedPackage"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for pandas state functions).
 
-    The package is zipped once per session into the shared checkpoint folder and
-    added with ``addPyFile``, which distributes it to every executor.
+    The package is zipped once per session into the shared checkpoint folder
+    (through the Hadoop filesystem API) and added with ``addPyFile``, which
+    distributes it to every executor.
     """
     if spark.conf.get(_SHIPPED_KEY, None):
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{checkpoint_dir(spark)}/fleetpulse-pkg-{uuid.uuid4().hex[:8]}.zip"
-    with zipfile.ZipFile(local_path(target), "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{checkpoint_dir(spark)}/fleetpulse-pkg-{uuid.uuid4().hex[:8]}.zip"
+    fs, p = _fs_path(spark, target)
+    out = fs.create(p, True)
+    out.write(bytearray(buffer.getvalue()))
+    out.close()
     spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_KEY, target)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any filesystem Spark can reach (local, HDFS, object stores)."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (used to record that a batch's output is complete)."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()

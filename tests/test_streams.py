@@ -44,14 +44,14 @@ def same(got, want):
 @pytest.mark.parametrize("task", [1, 2, 3, 4, 5])
 def test_stream_equals_batch(spark, data_root, task):
     data_dir = f"{data_root}/{FOLDER}"
-    run = streams.run_tasks(spark, data_dir, [task])
+    run = streams.run_tasks(spark, data_dir, [task], chunks=8)
     same(run.rows(task), expected(spark, data_dir, task))
 
 
 @pytest.mark.parametrize("task", [3, 4, 5])
 def test_restart_equals_uninterrupted(spark, data_root, task):
     data_dir = f"{data_root}/{FOLDER}"
-    run = streams.run_tasks(spark, data_dir, [task], stop_fraction=0.37)
+    run = streams.run_tasks(spark, data_dir, [task], stop_fraction=0.37, chunks=8)
     same(run.rows(task), expected(spark, data_dir, task))
 
 
