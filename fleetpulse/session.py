@@ -67,15 +67,6 @@ def materialize(df, name: str):
     return spark.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so that the path can be used by local Python code."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 _SHIPPED_KEY = "spark.fleetpulse.shippedPackage"
 
 

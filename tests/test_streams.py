@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import decode
 from fleetpulse.functions.activity import is_active
-from fleetpulse.operators import cadence, delays, windows
 from fleetpulse.operators.disorder import on_time_reports
-from fleetpulse.operators.filters import delayed_only
 from fleetpulse.plans import jobs, streams
 from fleetpulse.sources.tables import read_feed_lines
 from tests.compare import rows_of

@@ -1,7 +1,5 @@
 """The five tasks on small hand-built inputs, with their expected lines."""
 
-from pyspark.sql import functions as F
-
 from fleetpulse.operators import cadence, delays, windows
 from fleetpulse.operators.filters import delayed_only
 from fleetpulse.plans import jobs
