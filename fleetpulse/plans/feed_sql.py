@@ -166,3 +166,32 @@ SELECT id, CAST(seq AS INTEGER) AS seq, datetime_from, datetime_to, min_interval
   FROM s WINDOW w AS (PARTITION BY id ORDER BY seq)
 ) x WHERE seq >= 10
 """
+
+_NULL_SAFE_SAME = " AND ".join(f"n.{c} IS NOT DISTINCT FROM p.{c}" for c in _COLUMNS)
+
+# The archive after merging the feed: every archive row, plus the earliest landing of
+# each feed report that the archive does not hold (all 17 columns, nulls equal).
+ARCHIVE_FEED_REPORTS = f"""
+SELECT {_REPORT_LIST}, received_at FROM positions
+UNION ALL
+SELECT {_REPORT_LIST}, first_line.landed_at AS received_at
+FROM (SELECT {_REPORT_LIST}, min({{'landed_at': landed_at, 'line_id': line_id}}) AS first_line
+      FROM ({_TIMED}) t GROUP BY ALL) n
+WHERE NOT EXISTS (SELECT 1 FROM positions p WHERE {_NULL_SAFE_SAME})
+"""
+
+# Each vehicle's newest report over the archive and the feed.
+LATEST_VEHICLE_STATE = f"""
+SELECT id, vtype, lat, lng, delay, laststopid, finalstopid, isinactive, lastupdate, globalid,
+       received_at, source
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY lastupdate DESC, globalid DESC NULLS LAST,
+                                  delay DESC NULLS LAST, source_rank DESC,
+                                  received_at DESC NULLS LAST, line_id DESC NULLS LAST) AS r
+  FROM (SELECT {_REPORT_LIST}, received_at, 'archive' AS source, 0 AS source_rank,
+               CAST(NULL AS BIGINT) AS line_id FROM positions
+        UNION ALL
+        SELECT {_REPORT_LIST}, landed_at AS received_at, 'feed' AS source, 1 AS source_rank, line_id
+        FROM ({_TIMED}) t) u
+) x WHERE r = 1
+"""
