@@ -53,7 +53,13 @@ def merge_into_archive(spark, archive_path: str, feed_reports: DataFrame) -> int
     Returns the number of rows appended.
     """
     archive = spark.read.parquet(archive_path)
-    fresh = new_archive_rows(archive, feed_reports).select(*archive.columns)
+    bounds = feed_reports.agg(F.min("lastupdate"), F.max("lastupdate")).first()
+    if bounds[0] is None:
+        return 0
+    # Only archive rows inside the feed's event-time range can equal a feed report;
+    # the range reaches the scan, so a large archive is pruned rather than shuffled.
+    held = archive.filter(F.col("lastupdate").between(bounds[0], bounds[1]))
+    fresh = new_archive_rows(held, feed_reports).select(*archive.columns)
     staged = materialize(fresh, "archive-additions")
     added = staged.count()
     if added:
