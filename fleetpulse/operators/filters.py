@@ -82,3 +82,18 @@ def task_field_rejects(active_reports: DataFrame) -> DataFrame:
     for part in per_task[1:]:
         out = out.unionByName(part)
     return out.filter(F.col("missing") != "")
+
+
+def validated(reports: DataFrame, task: int, strict: bool = False) -> DataFrame:
+    """Reports usable by ``task``: the ones with every field the task needs.
+
+    By default a report lacking a field is simply left out (``task_field_rejects``
+    lists it).  With ``strict`` the job fails on the first such report instead,
+    naming the missing fields, as the original tool did.
+    """
+    missing = missing_fields(task)
+    if strict:
+        check = F.when(missing != "", F.raise_error(
+            F.concat(F.lit(f"task {task}: report lacks "), missing)))
+        return reports.filter(check.isNull())
+    return reports.filter(missing == "")

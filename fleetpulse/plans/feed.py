@@ -63,8 +63,10 @@ def feed_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_field_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per task, cleaned reports lacking a field the task needs."""
-    return field_rejects(active_feed_reports(spark, data_dir))
+    """Per task, cleaned reports lacking a field the task needs, written as a quarantine table."""
+    path = f"{new_run_dir(spark, 'task_field_rejects')}/quarantine"
+    field_rejects(active_feed_reports(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def out_of_order_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,18 @@ def test_inactive_values(spark):
     df = reports(spark, [dict(isinactive=v) for v in values])
     kept = sorted((r.isinactive for r in active_only(df).collect()), key=str)
     assert kept == sorted(["false", " true", "", "False"], key=str)
+
+
+def test_validation_quarantines_or_fails(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from fleetpulse.operators.filters import task_field_rejects, validated
+    df = reports(spark, [dict(id="1", lat=None, lng=16.0), dict(id="2"),
+                         dict(id="3", vtype=None, laststopid=None)])
+    assert [r.id for r in validated(df, 1).collect()] == ["2", "3"]
+    rejects = sorted((r.id, r.task, r.missing) for r in task_field_rejects(df).collect())
+    assert rejects == [("1", 1, "lat"), ("3", 2, "vtype,laststopid")]
+    with pytest.raises((PySparkException, Py4JJavaError), match="report lacks lat"):
+        validated(df, 1, strict=True).collect()
