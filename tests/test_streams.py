@@ -84,3 +84,12 @@ def test_area_occupancy_stream_equals_batch(spark, data_root):
             .groupBy("area_id", "minute")
             .agg(F.countDistinct("id").alias("vehicles"), F.count(F.lit(1)).alias("reports")))
     same(got.select("area_id", "minute", "vehicles", "reports"), want)
+
+
+def test_stage_one_side_outputs_equal_batch(spark, data_root):
+    from fleetpulse.plans import feed
+    from fleetpulse.streaming import cleaning
+    data_dir = f"{data_root}/{FOLDER}"
+    run = streams.run_tasks(spark, data_dir, [2], stop_fraction=0.5, chunks=8)
+    same(cleaning.late_side_output(spark, run.clean), feed.late_reports(spark, data_dir))
+    same(cleaning.quarantine(spark, run.clean), feed.feed_rejects(spark, data_dir))
