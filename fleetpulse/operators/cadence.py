@@ -23,7 +23,7 @@ def gap_extremes(reports: DataFrame, n: int = HISTORY, order: list[str] = SEQUEN
     """From each vehicle's n-th report on, min and max of the n-1 gaps among its last n reports.
 
     ``span_start`` is the oldest of the n times, ``datetime_from`` the second
-    oldest (the label the original task prints) and ``datetime_to`` the newest.
+    oldest (the label task 5 prints) and ``datetime_to`` the newest.
     """
     s = add_lags(sequence(reports, "id", order, **kw), {"lastupdate": n - 1})
     df = s.finish().filter(F.col("seq") >= n)

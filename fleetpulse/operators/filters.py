@@ -89,7 +89,7 @@ def validated(reports: DataFrame, task: int, strict: bool = False) -> DataFrame:
 
     By default a report lacking a field is simply left out (``task_field_rejects``
     lists it).  With ``strict`` the job fails on the first such report instead,
-    naming the missing fields, as the original tool did.
+    naming the missing fields.
     """
     missing = missing_fields(task)
     if strict:

@@ -11,7 +11,7 @@ from fleetpulse.operators.filters import (active_only, at_final_stop, delayed_on
 from fleetpulse.session import use_utc
 from fleetpulse.sources.tables import read_positions
 
-# Default rectangle of task 1: the whole world, as in the original task's test run.
+# Default rectangle of task 1: the whole world, so every located report qualifies.
 WORLD_BOX = (-180.0, 180.0, -180.0, 180.0)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the archive jobs, over a view named ``positions``.
+"""Plain SQL (DuckDB dialect) stating what the archive jobs return, over a view named ``positions``.
 
 Each constant states in plain SQL what the matching job in ``archive.py``
 returns; the test suite runs both and compares the rows.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the area jobs, over views ``positions`` and ``areas``."""
+"""Plain SQL (DuckDB dialect) stating what the area jobs return, over views ``positions`` and ``areas``."""
 
 from fleetpulse.plans.archive_sql import ACTIVE
 

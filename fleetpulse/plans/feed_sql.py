@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed jobs, over a view named ``feed_lines``.
+"""Plain SQL (DuckDB dialect) stating what the feed jobs return, over a view named ``feed_lines``.
 
 ``DECODED`` states the decoding rules in SQL: a line is blank, malformed (not a
 JSON object, or a report field of the wrong JSON type), or decoded into the 17

@@ -1,4 +1,4 @@
-"""Small report tables for the five tasks, built in the tests."""
+"""Small report tables for the five tasks, built in the tests (all values made up)."""
 
 from __future__ import annotations
 

@@ -27,7 +27,7 @@ def tiny_pieces(spark):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_split_keys_match_reference_sql(spark, data_root, tiny_pieces, job, sql):
+def test_split_keys_match_sql_statement(spark, data_root, tiny_pieces, job, sql):
     data_dir = f"{data_root}/odd"
     assert_same(job(spark, data_dir), duckdb_for(data_dir), sql)
 
