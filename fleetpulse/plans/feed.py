@@ -11,7 +11,7 @@ from fleetpulse.operators import archive as archive_ops
 from fleetpulse.operators import cadence, disorder
 from fleetpulse.operators.filters import task_field_rejects as field_rejects
 from fleetpulse.schema import REPORT_COLUMNS
-from fleetpulse.session import new_run_dir, use_utc
+from fleetpulse.session import materialize, new_run_dir, use_utc
 from fleetpulse.sources.tables import read_feed_lines, read_positions
 
 
@@ -71,12 +71,17 @@ def task_field_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports that landed after a newer report of the same vehicle."""
-    return disorder.out_of_order_reports(_timed_reports(spark, data_dir))
+    # Materialized so that the feed is parsed once for the key count and the ordering.
+    reports = materialize(_timed_reports(spark, data_dir).select(
+        "line_id", "id", "lastupdate", "landed_at"), "timed-reports")
+    return disorder.out_of_order_reports(reports)
 
 
 def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports the streams' 20-second disorder bound drops, and how late each was."""
     reports = decode.decodable(_decoded(spark, data_dir)).filter(F.col("lastupdate").isNotNull())
+    reports = materialize(reports.select("line_id", "id", "lastupdate", "landed_at"),
+                          "timed-reports")
     return disorder.late_reports(reports)
 
 
@@ -92,6 +97,8 @@ def two_day_gap_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _decoded(spark, data_dir).filter(F.col("outcome") == decode.OK).select(*REPORT_COLUMNS)
     reports = archive.unionByName(feed).filter(
         F.col("id").isNotNull() & F.col("lastupdate").isNotNull() & is_active("isinactive"))
+    # Materialized so that the feed is parsed once for the key count and the ordering.
+    reports = materialize(reports.select("id", "lastupdate", "globalid", "delay"), "two-day")
     return cadence.gap_extremes(reports).drop("span_start")
 
 
