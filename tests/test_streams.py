@@ -39,9 +39,10 @@ def same(got, want):
     assert a == b, f"missing {list((b - a))[:3]} extra {list((a - b))[:3]}"
 
 
-@pytest.mark.parametrize("task", [1, 2, 3, 4, 5])
-def test_stream_equals_batch(spark, data_root, task):
-    data_dir = f"{data_root}/{FOLDER}"
+@pytest.mark.parametrize("folder,task", [(FOLDER, t) for t in (1, 2, 3, 4, 5)]
+                         + [("odd", t) for t in (3, 4, 5)])
+def test_stream_equals_batch(spark, data_root, folder, task):
+    data_dir = f"{data_root}/{folder}"
     run = streams.run_tasks(spark, data_dir, [task], chunks=8)
     same(run.rows(task), expected(spark, data_dir, task))
 
