@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_KEY = "spark.fleetpulse.outputDir"
 HOT_KEY_ROWS_KEY = "spark.fleetpulse.hotKeyRows"
 BROADCAST_ROWS_KEY = "spark.fleetpulse.broadcastRows"
+MAX_BATCH_ROWS_KEY = "spark.fleetpulse.maxBatchRows"
 
 
 def use_utc(spark: SparkSession) -> None:
