@@ -1,6 +1,12 @@
-"""Approximate distinct counts against exact counts computed by DuckDB."""
+"""Approximate distinct counts and delay quantiles against exact values."""
 
+import math
+
+from pyspark.sql import functions as F
+
+from fleetpulse.operators.filters import active_only
 from fleetpulse.plans import archive, archive_sql, areas, areas_sql
+from fleetpulse.sources.tables import read_positions
 from tests.compare import duckdb_for
 
 EXACT_WINDOW_VEHICLES = f"""
@@ -47,3 +53,24 @@ def test_area_vehicle_estimates(spark, data_root):
     est = _naive(areas.approx_vehicles_per_area(spark, data_dir).toPandas(), "hour")
     exact = duckdb_for(data_dir).sql(EXACT_AREA_VEHICLES).df()
     _check(est, exact, ["area_id", "hour"])
+
+
+def test_delay_quantile_ranks(spark, data_root):
+    """Each estimate's rank lies within 1% of the exact rank of its quantile."""
+    data_dir = f"{data_root}/sf0.01"
+    got = archive.approx_delay_quantiles_by_line(spark, data_dir).collect()
+    rows = (active_only(read_positions(spark, data_dir))
+            .filter(F.col("lineid").isNotNull() & F.col("delay").isNotNull())
+            .select("lineid", F.date_trunc("hour", F.timestamp_millis("lastupdate")).alias("hour"),
+                    "delay").toPandas())
+    groups = {k: sorted(g["delay"]) for k, g in rows.groupby(["lineid", "hour"])}
+    assert len(groups) == len(got)
+    for r in got:
+        values = groups[(r.lineid, r.hour)]
+        n = len(values)
+        assert r.reports == n and r.p50 <= r.p90 <= r.p99
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            exact = math.ceil(q * n)
+            first = values.index(v) + 1
+            last = n - values[::-1].index(v)
+            assert first - 0.01 * n <= exact <= last + 0.01 * n
