@@ -31,7 +31,9 @@ from fleetpulse.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces whose ids a Python worker remembers; beyond that it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 100_000
+#: Bytes up to which a piece is merged by scanning all its neighbours.
+SHORT_PIECE = 100
 
 LETTER, NUMBER, OTHER, APOSTROPHE, SPACE, WHITE, END = range(7)
 #: White space besides the ranges that Unicode calls separators.
@@ -119,6 +121,24 @@ class Encoder:
         """The piece's ids: of all neighbours that form a token, the lowest rank merges first."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        return self._merge_short(piece) if len(piece) <= SHORT_PIECE else self._merge_long(piece)
+
+    def _merge_short(self, piece: bytes) -> list[int]:
+        """Keeps the ranks of all neighbours in a list, the fastest way for words."""
+        rank_of, none = self.ranks.get, len(self.sizes)
+        bounds = list(range(len(piece) + 1))
+        pairs = [rank_of(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (best := min(pairs)) < none:
+            i = pairs.index(best)
+            del pairs[i], bounds[i + 1]
+            if i < len(pairs):
+                pairs[i] = rank_of(piece[bounds[i]:bounds[i + 2]], none)
+            if i:
+                pairs[i - 1] = rank_of(piece[bounds[i - 1]:bounds[i + 1]], none)
+        return [self.ranks[piece[a:b]] for a, b in zip(bounds, bounds[1:])]
+
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """Keeps them in a heap, so that a piece of a million characters takes no quadratic time."""
         ranks, n = self.ranks, len(piece)
         after, before, alive = list(range(1, n + 2)), list(range(-1, n + 1)), [True] * n
         heap = [(ranks[pair], i, i + 2) for i in range(n - 1) if (pair := piece[i:i + 2]) in ranks]

@@ -32,7 +32,7 @@ def same_document(left: DataFrame, right: DataFrame) -> Column:
 
 
 #: Text that one slice of an Arrow batch holds, in bytes; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:

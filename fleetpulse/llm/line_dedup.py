@@ -54,10 +54,10 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Count one batch of ``document_lines`` that no earlier batch held."""
-        if self.settled:
-            lines = lines.join(self.frequent(), HASH, "left_anti")
         counts = (lines.groupBy(*HASH, "doc_id", "text_key").agg(F.lit(1).alias("documents"))
                   .groupBy(*HASH).agg(F.count("*").alias("documents")))
+        if self.settled:  # joined once counted: a line that half the batch holds is one row by now
+            counts = counts.join(self.frequent(), HASH, "left_anti")
         self._store(counts, 0)
 
     def _store(self, counts: DataFrame, level: int) -> None:
