@@ -19,6 +19,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from fleetpulse.llm.common import map_texts, text_slices
 from fleetpulse.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces whose ids a Python worker remembers; beyond that it starts afresh.
-CACHED_PIECES = 100_000
+#: New pieces whose ids a Python worker remembers before it forgets those unused since as many others.
+CACHED_PIECES = 250_000
 #: Bytes up to which a piece is merged by scanning all its neighbours.
 SHORT_PIECE = 100
 
@@ -113,6 +114,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = np.zeros(max(self.tokens) + 1, np.uint32)
         self.sizes[list(self.tokens)] = [len(token) for token in self.tokens.values()]
@@ -171,8 +173,9 @@ class Encoder:
                 piece = data[offsets[i]:offsets[i + 1]]
                 if (found := known.get(piece)) is None:
                     if len(known) >= CACHED_PIECES:
-                        known.clear()
-                    found = known[piece] = np.array(self.merge(piece), "<u4").tobytes()
+                        self.earlier, self.known = known, {}
+                        known = self.known
+                    found = known[piece] = self.earlier.get(piece) or pack(f"<{len(x := self.merge(piece))}I", *x)
                 ids.append(found)
             out.append(b"".join(ids))
             at = stop + 1
