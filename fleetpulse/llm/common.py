@@ -31,6 +31,17 @@ def same_document(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_key"] == right["text_key"])
 
 
+def pick_documents(docs: DataFrame, listed: DataFrame, how: str, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs``, all columns as they were, that ``listed`` names (how: left_semi) or doesn't (left_anti).
+
+    ``listed`` has the columns doc_id and text_key of ``document_key``.
+    """
+    whole = document_key(docs, id_col, text_col, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    named = listed.select(F.col("doc_id").alias("listed_id"), F.col("text_key").alias("listed_key"))
+    return whole.join(named, F.col("doc_id").eqNullSafe(F.col("listed_id")) & (F.col("text_key") == F.col("listed_key")),
+                      how).select("document.*")
+
+
 #: Text that one slice of an Arrow batch holds, in bytes; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 

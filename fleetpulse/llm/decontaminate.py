@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetpulse.llm.common import document_key, same_document, text_slices
+from fleetpulse.llm.common import document_key, pick_documents, same_document, text_slices
 from fleetpulse.llm.words import PLAIN_WORD
 from fleetpulse.session import materialize, ship_package
 from fleetpulse.sources.tables import read_table
@@ -129,7 +129,7 @@ def _aligned(postings: DataFrame, anchors: DataFrame) -> DataFrame:
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id",
                item_text: str = "text", window: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """(doc_id, n_words, matches) of every row of ``docs``.
+    """(doc_id, text_key, n_words, matches) of every row of ``docs``; text_key is a hash of the text.
 
     ``matches`` is an array of (item_id as a string, start, end, exact): exact ones are maximal runs of
     words equal to the item's that hold at least one window, others are proximity matches. Positions
@@ -145,13 +145,13 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     parts = [_find_block(keyed, listed.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i), window)
              for i in range(blocks)]
     if blocks == 1:
-        return parts[0].select("doc_id", "n_words", "matches")
+        return parts[0]
     every = reduce(DataFrame.unionByName, [x.withColumn("block", F.lit(i)) for i, x in enumerate(parts)])
     # a repeated row has its matches once per repetition and block; the count of any block tells how many there are
     whole = every.groupBy("doc_id", "text_key").agg(
         F.first("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("matches"))).alias("matches"),
         F.count_if(F.col("block") == 0).alias("rows"))
-    return whole.select("doc_id", "n_words", "matches", F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
+    return whole.select("doc_id", "text_key", "n_words", "matches", F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
 
 
 def _find_block(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
@@ -201,10 +201,16 @@ def contamination(found: DataFrame, least_share: float = 0.05) -> DataFrame:
                                  F.greatest(m["end"], sum_["past"]).alias("past")), lambda sum_: sum_["words"])
     items = F.array_sort(F.array_distinct(F.transform(F.filter(
         "matches", lambda m: m["exact"] & m["item_id"].isNotNull()), lambda m: m["item_id"])))
-    return found.select("doc_id", "n_words", covered.cast("long").alias("n_hit"), items.alias("items")).withColumn(
+    return found.select("doc_id", "text_key", "n_words", covered.cast("long").alias("n_hit"), items.alias("items")).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.round(F.lit(least_share) * F.col("n_words"), 6)))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs``, all columns as they were, without the documents that ``contamination`` finds tainted."""
+    tainted = contamination(find_items(docs, items, id_col, text_col)).where("contaminated").select("doc_id", "text_key")
+    return pick_documents(docs, materialize(tainted, "contaminated-documents"), "left_anti", id_col, text_col)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much of it comes from the benchmark, and whether that taints it."""
     found = find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

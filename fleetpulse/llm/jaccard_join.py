@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import document_key, same_document, text_slices
+from fleetpulse.llm.common import document_key, pick_documents, same_document, text_slices
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.words import PLAIN, mixed, run_hashes, shingles, word_hashes
 from fleetpulse.session import materialize, ship_package
@@ -215,6 +215,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (F.col("best").isNull() | (every["doc_id"].eqNullSafe(F.col("best.doc_id")) & (every["text_key"] == F.col("best.text_key")))).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs``, all columns as they were, with one document of each class of near duplicates."""
+    kept = near_duplicates(docs, id_col, text_col).where("kept").select("doc_id", "text_key")
+    return pick_documents(docs, kept, "left_semi", id_col, text_col)
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its class of near duplicates and how many documents it is linked with."""
     return near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "kept")

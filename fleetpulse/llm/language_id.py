@@ -28,6 +28,8 @@ DIMENSIONS = 2048
 #: Labelled texts per language that a model is fitted on, about; fewer if there are fewer.
 TRAINING_TEXTS = 3000
 UNDETERMINED = "und"
+#: Twice the spread of the cosine between a random vector and a prototype.
+LEAST_SCORE = 2 / DIMENSIONS ** 0.5
 KNOWN_TRIGRAMS = 500_000
 
 
@@ -141,6 +143,24 @@ def identify(docs: DataFrame, model: Prototypes, id_col: str = "doc_id", text_co
     return map_texts(docs, id_col, text_col, predict, "language string, score double")
 
 
+def keep_identified(docs: DataFrame, model: Prototypes, text_col: str = "text", least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the model's languages, all columns as they were.
+
+    Rejects texts without letters, and texts no closer to any language than chance. Short texts have low scores
+    in their own language too, so the limit is kept low.
+    """
+    ship_package(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    column = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, column):
+            scores = [sent.value.predict(text or "")[1] for text in part.column(column).to_pylist()]
+            yield part.filter(pa.array([score >= least for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is one of the fifth that models are tested on and never learn from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
