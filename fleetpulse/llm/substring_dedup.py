@@ -5,7 +5,7 @@ that start at certain places modulo 31. These places form a difference cover: fo
 shift below 31 moves both onto it. Two documents that share 50 words therefore share an anchor inside them,
 wherever the passage starts in each. Where an anchor is shared, the search extends to the whole windows of 50
 words around it, and each of these is removed if the same words also start in a document with a
-smaller id.
+smaller id. A text that repeats an earlier one as a whole needs no search.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.common import text_slices
 from fleetpulse.llm.words import UNSPACED, run_hashes, word_hashes
-from fleetpulse.session import ship_package
+from fleetpulse.session import materialize, ship_package
 from fleetpulse.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -93,6 +93,12 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
             .where("least < most").select(key, "least"))
 
 
+def _whole_copies(documents: DataFrame) -> DataFrame:
+    """(document): those whose text an earlier document has as well."""
+    texts = documents.select("document", "rank", F.sha2("text", 256).alias("digest"))
+    return texts.join(_shared(texts, "digest"), "digest").where("least < rank").select("document").distinct()
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) of every row; ``kept`` joins the kept words by one space.
@@ -105,22 +111,27 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     text = F.coalesce(F.col(text_col), F.lit(""))
     documents = docs.select(F.xxhash64(F.col(id_col), text).alias("document"),
                             F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("rank"), text.alias("text"))
-    anchors = _anchors(documents, window)
+    copies = materialize(_whole_copies(documents), "whole-copies")
+    searched = documents.join(copies, "document", "left_anti")
+    anchors = _anchors(searched, window)
     positions = (anchors.select("anchor", "document", "position").join(_shared(anchors, "anchor").select("anchor"), "anchor")
                  .groupBy("document").agg(F.collect_set("position").alias("positions")))
-    # both joins by document read one shuffle of the texts
-    windows = _windows(documents.join(positions, "document").select("document", "rank", "text", "positions"), window)
+    # the joins by document read one shuffle of the texts
+    windows = _windows(searched.join(positions, "document").select("document", "rank", "text", "positions"), window)
     starts = (windows.join(_shared(windows, "window_hash"), "window_hash").where("least < rank")
               .groupBy("document").agg(F.collect_set("start").alias("starts")))
-    joined = documents.join(starts, "document", "left").select("rank", "text", "starts")
+    found = starts.unionByName(copies.withColumn("starts", F.lit(None).cast("array<int>"))).withColumn("found", F.lit(True))
+    joined = documents.join(found, "document", "left").select(
+        "rank", "text", "starts", (F.col("found").isNotNull() & F.col("starts").isNull()).alias("copy"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1):
             counts, removed, kept = [], [], []
-            for text, found in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
+            for text, found, copy in zip(*(x.to_pylist() for x in part.columns[1:]), strict=True):
                 data = text.encode()
                 _, begins, ends = word_hashes(data, UNSPACED)
-                gone = covering(np.array(found or [], np.int64), window, len(begins))
+                starts = np.arange(len(begins) - window + 1) if copy else np.array(found or [], np.int64)
+                gone = covering(starts, window, len(begins))
                 stay = np.flatnonzero(~gone)
                 counts.append(len(begins))
                 removed.append(int(gone.sum()))
