@@ -3,16 +3,19 @@
 Decoding is strict about types: a string field takes a JSON string (a number or
 boolean is kept as its JSON text), integer fields need an integral JSON number
 and double fields any JSON number.  A string in a numeric field, invalid JSON,
-a non-object or a blank line gives no report.  Missing keys and nulls give null
+a non-object, text after the message or a blank line gives no report.  Missing keys and nulls give null
 fields; unknown keys are ignored.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fleetpulse.schema import ATTRIBUTE_TYPES, CORRUPT_COLUMN, MESSAGE_SCHEMA, REPORT_COLUMNS
+from fleetpulse.schema import ATTRIBUTE_TYPES, CORRUPT_COLUMN, LINE_SCHEMA, REPORT_COLUMNS
 
 # Outcomes of line validation, in the order they are tested.
 BLANK = "blank"
@@ -23,12 +26,25 @@ NO_ACTIVITY = "no_activity"
 OK = "ok"
 REJECT_REASONS = [BLANK, MALFORMED, NO_ID, NO_TIME, NO_ACTIVITY]
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def message_column(value: Column) -> Column:
-    """The decoded message struct (null for blank input)."""
-    return F.from_json(value, MESSAGE_SCHEMA, _JSON_OPTIONS)
+    """The decoded line: ``messages`` and the corrupt-record column.
+
+    The parser stops after the first value of a text.  As the only element of an
+    array the message must end where the line ends.
+    """
+    wrapped = F.concat(F.lit('{"messages":['), value, F.lit("]}"))
+    return F.from_json(wrapped, LINE_SCHEMA, _JSON_OPTIONS)
+
+
+def nested_text(msg: Column) -> Column:
+    """Whether a string field holds an object or array, which the parser keeps as JSON text."""
+    texts = [msg["attributes"][name] for name, kind in ATTRIBUTE_TYPES.items() if kind == T.StringType()]
+    return reduce(Column.__or__, [F.coalesce(
+        text.rlike(r'^(\{\s*["}]|\[)') & F.get_json_object(text, "$").isNotNull(), F.lit(False)) for text in texts])
 
 
 def report_columns(msg: Column) -> list[Column]:
@@ -60,11 +76,13 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     # so that they are plain attributes: filters on the outcome cannot be pushed
     # below it and inline the JSON parse once per reference.  Every line is
     # parsed exactly once.
-    probe = F.struct(message_column(value).alias("msg"), is_blank(value).alias("blank"))
+    probe = F.struct(message_column(value).alias("line"), is_blank(value).alias("blank"))
     parsed = lines.select("*", F.explode(F.array(probe)).alias("_p"))
-    msg = F.col("_p.msg")
+    line = F.col("_p.line")
+    msg = F.get(line["messages"], F.lit(0))
     blank = F.col("_p.blank")
-    malformed = msg.isNull() | msg[CORRUPT_COLUMN].isNotNull()
+    malformed = (msg.isNull() | line[CORRUPT_COLUMN].isNotNull() | (F.size(line["messages"]) != 1)
+                 | nested_text(msg))
     parsed_ok = ~blank & ~malformed
     cols = [F.when(parsed_ok, col).alias(name)
             for col, name in zip(report_columns(msg), REPORT_COLUMNS)]

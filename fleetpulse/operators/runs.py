@@ -48,3 +48,33 @@ def trip_summary(reports: DataFrame, **kw) -> DataFrame:
                  F.max_by("delay", "seq").alias("end_delay"), F.bool_or(reached).alias("reached"))
             .select("id", "started", "ended", F.col("final_stop").cast("int"), "reports",
                     "end_delay", "reached"))
+
+
+def terminal_layovers(reports: DataFrame, **kw) -> DataFrame:
+    """One row per arrival at the final stop, with the time until the vehicle's next trip starts.
+
+    The next trip starts with the report right after the arrival if that has another
+    final stop.  If it has the same one, the vehicle drove on within its trip, and
+    ``next_started`` and ``layover_ms`` are null, as they are when no report follows.
+    Reports without a stop id are skipped and don't split a stay.
+    """
+    known = reports.filter(F.col("laststopid").isNotNull() & F.col("finalstopid").isNotNull())
+    df = known.withColumn("_at", F.col("laststopid") == F.col("finalstopid"))
+    s = add_lags(sequence(df, "id", [*SEQUENCE_ORDER, "finalstopid", "laststopid"], **kw),
+                 {"_at": 1, "finalstopid": 1})
+    after_stay = F.coalesce("_at_lag1", F.lit(False))
+    other_stop = F.col("finalstopid") != F.col("finalstopid_lag1")
+    starts = F.col("_at") & (~after_stay | other_stop)
+    s = add_running(s, "_run", F.when(starts, 1).otherwise(0), "sum")
+    own = F.struct(F.col("_run").alias("run"), F.when(F.col("_at"), F.col("finalstopid")).alias("stop"),
+                   F.when(F.col("_at"), F.col("lastupdate")).alias("at"), F.lit(None).cast("long").alias("next"))
+    # the report after a stay ends the run before its own, if it has one
+    ended = F.struct((F.col("_run") - F.when(starts, 1).otherwise(0)).alias("run"), F.lit(None).cast("int").alias("stop"),
+                     F.lit(None).cast("long").alias("at"), F.when(after_stay & other_stop, F.col("lastupdate")).alias("next"))
+    return (s.finish().select("id", F.explode(F.array(own, ended)).alias("r"))
+            .groupBy("id", "r.run")
+            .agg(F.max("r.stop").alias("stop"), F.min("r.at").alias("arrived"), F.max("r.at").alias("departed"),
+                 F.max("r.next").alias("next_started"))
+            .filter(F.col("arrived").isNotNull())
+            .select("id", F.col("stop").cast("int"), "arrived", "departed", "next_started",
+                    (F.col("next_started") - F.col("arrived")).alias("layover_ms")))

@@ -25,6 +25,9 @@ DEFAULT_HOT_KEY_ROWS = 2_000_000
 # Hot keys up to this count are shipped to executors as a broadcast table.
 MAX_BROADCAST_HOT_KEYS = 10_000
 
+# Quantiles of a hot key's times, from which its cuts are taken.
+QUANTILES = [i / 1000 for i in range(1, 1000)]
+
 PART = "_part"
 RN = "_rn"
 
@@ -53,10 +56,10 @@ class Sequenced:
 
 
 def _hot_pieces(df: DataFrame, key: list[str], time_col: str, max_rows: int) -> DataFrame | None:
-    """Per hot key: how many time pieces it is split into and over which span."""
+    """Per hot key: the times at which it is cut into pieces of about equally many rows."""
     stats = (df.groupBy(*key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_tmin"),
-                  F.max(time_col).alias("_tmax"))
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.percentile_approx(time_col, QUANTILES, 10_000).alias("_quantiles"))
              .filter(F.col("_n") > F.lit(max_rows)))
     listed = stats.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
     if not listed:
@@ -65,7 +68,10 @@ def _hot_pieces(df: DataFrame, key: list[str], time_col: str, max_rows: int) ->
         hot = F.broadcast(df.sparkSession.createDataFrame(listed, stats.schema))
     else:
         hot = stats
-    return hot.withColumn("_pieces", F.ceil(F.col("_n") / F.lit(max_rows)).cast("long"))
+    pieces = F.least(F.ceil(F.col("_n") / F.lit(max_rows)), F.lit(len(QUANTILES) + 1)).cast("int")
+    cuts = F.transform(F.sequence(F.lit(1), pieces - 1), lambda i: F.element_at(
+        "_quantiles", F.ceil(i * F.lit(len(QUANTILES)) / pieces).cast("int")))
+    return hot.select(*key, F.array_distinct(cuts).alias("_cuts"))
 
 
 def sequence(df: DataFrame, key: list[str] | str, order: list[str], time_col: str = "lastupdate",
@@ -87,12 +93,10 @@ def sequence(df: DataFrame, key: list[str] | str, order: list[str], time_col: st
             out = out.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
         return Sequenced(out, key, order, split=False)
 
-    span = F.col("_tmax") - F.col("_tmin") + F.lit(1)
-    piece = F.floor((F.col(time_col) - F.col("_tmin")) * F.col("_pieces") / span).cast("long")
-    parted = (df.join(hot.select(*key, "_tmin", "_tmax", "_pieces"), key, "left")
-              .withColumn(PART, F.when(F.col("_pieces").isNull(), F.lit(0).cast("long"))
-                          .otherwise(piece))
-              .drop("_tmin", "_tmax", "_pieces"))
+    piece = F.size(F.filter("_cuts", lambda cut: cut < F.col(time_col)))
+    parted = (df.join(hot, key, "left")
+              .withColumn(PART, F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(piece).cast("long"))
+              .drop("_cuts"))
     w = Window.partitionBy(*key, PART).orderBy(*order_columns(order))
     parted = parted.withColumn(RN, F.row_number().over(w))
     counts = parted.groupBy(*key, PART).agg(F.count(F.lit(1)).alias("_cnt"))

@@ -125,6 +125,11 @@ def final_stop_arrivals(spark: SparkSession, data_dir: str, vtype: int = 2) -> D
     return runs.final_stop_arrivals(reports)
 
 
+def terminal_layovers(spark: SparkSession, data_dir: str, vtype: int = 2) -> DataFrame:
+    """How long vehicles of the type stay at their final stop before the next trip, to size terminals."""
+    return runs.terminal_layovers(_active(spark, data_dir).filter(F.col("vtype") == F.lit(vtype)))
+
+
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's trips (runs of one final stop) with span, end delay and arrival flag."""
     return runs.trip_summary(_active(spark, data_dir))

@@ -42,6 +42,11 @@ MESSAGE_SCHEMA = T.StructType([
     ])),
     T.StructField("attributes", T.StructType(
         [T.StructField(name, dtype) for name, dtype in ATTRIBUTE_TYPES.items()])),
+])
+
+# A line as it is parsed: its one message as the element of an array.
+LINE_SCHEMA = T.StructType([
+    T.StructField("messages", T.ArrayType(MESSAGE_SCHEMA)),
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 

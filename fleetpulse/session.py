@@ -29,8 +29,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in local runs and tests, a fresh folder is made
-    and registered as the checkpoint directory.
+    When neither is set, a local run makes a fresh folder and registers it as the
+    checkpoint directory; on a cluster this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -40,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             configured = None
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     made = tempfile.mkdtemp(prefix="fleetpulse-ckpt-")
     spark.sparkContext.setCheckpointDir(made)
     return spark.sparkContext.getCheckpointDir() or made

@@ -21,6 +21,7 @@ def write_lines(lines: DataFrame, out_dir: str, task: int, mode: str = "errorife
     return path
 
 
-def print_lines(lines: DataFrame, n: int = 20) -> None:
-    """Show the first lines on the console alongside the file sink."""
-    lines.select("line").show(n, truncate=False)
+def print_lines(lines: DataFrame) -> None:
+    """Print every line on the console alongside the file sink, fetched one partition at a time."""
+    for row in lines.select("line").toLocalIterator():
+        print(row.line)

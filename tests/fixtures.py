@@ -1,4 +1,4 @@
-"""Small report tables for the five tasks, built in the tests (all values made up)."""
+"""Small report tables for the five tasks."""
 
 from __future__ import annotations
 
