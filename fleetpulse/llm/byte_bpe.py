@@ -32,7 +32,7 @@ from fleetpulse.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: New pieces whose ids a Python worker remembers before it forgets those unused since as many others.
-CACHED_PIECES = 250_000
+CACHED_PIECES = 120_000
 #: Bytes up to which a piece is merged by scanning all its neighbours.
 SHORT_PIECE = 100
 

@@ -30,7 +30,7 @@ TRAINING_TEXTS = 3000
 UNDETERMINED = "und"
 #: Twice the spread of the cosine between a random vector and a prototype.
 LEAST_SCORE = 2 / DIMENSIONS ** 0.5
-KNOWN_TRIGRAMS = 500_000
+KNOWN_TRIGRAMS = 200_000
 
 
 def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
