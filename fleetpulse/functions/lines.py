@@ -13,17 +13,14 @@ from fleetpulse.functions.timefmt import format_ms, format_timestamp
 
 # Line layouts of the five tasks, as printf patterns.
 POSITION_LINE = ("id: %6s | vtype: %2d | ltype: %2d | lat: %.4f | lng: %.4f | bearing: %5.1f | "
-                 "lineid: %4d | routeid: %5d | delay: %4.1f | lastupdate: %s |")
-FINAL_STOP_LINE = "id: %6s | laststopid: %5d | finalstopid: %5d |"
+                 "lineid: %4d | routeid: %5d | delay: %4.1f | lastupdate: %s | ")
+FINAL_STOP_LINE = "id: %6s | laststopid: %5d | finalstopid: %5d | "
 IMPROVEMENT_LINE = ("ID: %s | improvement: %.2f | previous Delay: %.2f | current Delay: %.2f | "
                     "lastupdate: %s")
 DELAY_WINDOW_LINE = ("window start: %s | window end: %s | elements: %4d | min delay: %5.2f | "
-                     "max delay: %5.2f |")
+                     "max delay: %5.2f | ")
 GAP_LINE = "ID: %6s | From: %s | To: %s | Min Interval: %5.2fs | Max Interval: %5.2fs"
 
-# Tasks 1, 2 and 4 end their lines with a space.
-LINE_SUFFIX = {1: " ", 2: " ", 4: " "}
-
 
 def _text(c: Column) -> Column:
     # Render a value for %s; a null shows as the word null.
@@ -44,16 +41,15 @@ def _as_text_pattern(pattern: str) -> str:
 
 def position_line() -> Column:
     """Task 1: a report inside the rectangle."""
-    return F.concat(F.format_string(
+    return F.format_string(
         _as_text_pattern(POSITION_LINE), "id", "vtype", "ltype", _fixed("lat", "%.4f"),
         _fixed("lng", "%.4f"), _fixed("bearing", "%5.1f"), "lineid", "routeid",
-        _fixed("delay", "%4.1f"), _text(format_ms("lastupdate"))), F.lit(LINE_SUFFIX[1]))
+        _fixed("delay", "%4.1f"), _text(format_ms("lastupdate")))
 
 
 def final_stop_line() -> Column:
     """Task 2: a trolleybus report at its final stop."""
-    return F.concat(F.format_string(FINAL_STOP_LINE, "id", "laststopid", "finalstopid"),
-                    F.lit(LINE_SUFFIX[2]))
+    return F.format_string(FINAL_STOP_LINE, "id", "laststopid", "finalstopid")
 
 
 def improvement_line() -> Column:
@@ -64,10 +60,9 @@ def improvement_line() -> Column:
 
 def delay_window_line() -> Column:
     """Task 4: one sliding window's extremes."""
-    return F.concat(F.format_string(
+    return F.format_string(
         DELAY_WINDOW_LINE, _text(format_timestamp("window_start")),
-        _text(format_timestamp("window_end")), "elements_len", "min_delay", "max_delay"),
-        F.lit(LINE_SUFFIX[4]))
+        _text(format_timestamp("window_end")), "elements_len", "min_delay", "max_delay")
 
 
 def gap_line() -> Column:
