@@ -72,16 +72,11 @@ def task_field_rejects(active_reports: DataFrame) -> DataFrame:
 
     One row per (line, task) with the null fields listed in the task's order.
     """
-    per_task = []
-    for task, fields in TASK_REQUIRED_FIELDS.items():
-        if not fields:
-            continue
-        per_task.append(active_reports.select(
-            "line_id", F.lit(task).alias("task"), "id", missing_fields(task).alias("missing")))
-    out = per_task[0]
-    for part in per_task[1:]:
-        out = out.unionByName(part)
-    return out.filter(F.col("missing") != "")
+    tasks = F.array(*[F.struct(F.lit(task).alias("task"), missing_fields(task).alias("missing"))
+                      for task, fields in TASK_REQUIRED_FIELDS.items() if fields])
+    lacking = F.filter(tasks, lambda task: task["missing"] != "")
+    return active_reports.select("line_id", "id", F.explode(lacking).alias("_lack")).select(
+        "line_id", "_lack.task", "id", "_lack.missing")
 
 
 def validated(reports: DataFrame, task: int, strict: bool = False) -> DataFrame:

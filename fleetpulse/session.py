@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 # Configuration keys read by the jobs; all are optional.
 OUTPUT_DIR_KEY = "spark.fleetpulse.outputDir"
 HOT_KEY_ROWS_KEY = "spark.fleetpulse.hotKeyRows"
-BROADCAST_ROWS_KEY = "spark.fleetpulse.broadcastRows"
 MAX_BATCH_ROWS_KEY = "spark.fleetpulse.maxBatchRows"
 
 

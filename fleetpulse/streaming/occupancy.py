@@ -1,7 +1,7 @@
 """Area occupancy on the live feed: distinct active vehicles per area and minute.
 
-The cleaned stream (on-time reports only) is matched against the static,
-size-checked area table and reduced in state to one row per (area, minute,
+The cleaned stream (on-time reports only) is matched against the static
+area table and reduced in state to one row per (area, minute,
 vehicle).  A minute leaves the state whole once the watermark passes its end,
 so the sink counts its vehicles and reports per area; each minute is emitted once.
 """
