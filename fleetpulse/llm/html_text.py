@@ -14,6 +14,7 @@ import html
 import math
 import re
 from collections import defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from fleetpulse.sources.tables import read_table
 #: A comment, declaration, tag or run of text; an unclosed comment or tag runs to the end.
 MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>?|<|[^<]+""",
                     re.DOTALL)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 #: Elements whose content is no text of the page; everything up to the end tag is skipped.
 RAW = "script style template noscript textarea svg math iframe object canvas title select".split()
 #: Elements that never have content.
@@ -59,8 +60,10 @@ def in_frame(tag: str, attributes: str) -> bool:
             return True
         if name.lower() == "hidden" or name.lower() == "aria-hidden" and words[0] == "true":
             return True
-        if name.lower() in ("class", "id") and tag not in ("html", "body", "main", "article") and set(words) & FRAME:
-            return True
+        if name.lower() in ("class", "id") and tag not in ("html", "body", "main", "article"):
+            # side-bar and sideBar are written for sidebar
+            if FRAME.intersection(words) or FRAME.intersection(map("".join, pairwise(words))):
+                return True
     return False
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, deque
+from bisect import bisect_left
+from collections import deque
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -161,9 +163,10 @@ def scan(text: str, grammar: Grammar | None, least_fit: float = LEAST_FIT) -> li
     """(start, kind, end) of every span by start, then kind; learned spans never overlap the patterns'."""
     found = pattern_spans(text)
     if grammar:
-        taken = [(start, end) for start, _, end, _ in found]
+        starts = [start for start, *_ in found]
+        reached = [0, *accumulate((end for _, _, end, _ in found), max)]  # by the first n spans
         found += [(m.start(), 3, m.end(), m[0]) for m in CANDIDATE.finditer(text)
-                  if any(c.isdigit() for c in m[0]) and not any(a < m.end() and m.start() < b for a, b in taken)
+                  if any(c.isdigit() for c in m[0]) and reached[bisect_left(starts, m.end())] <= m.start()
                   and grammar.fit(m[0]) >= least_fit]
     return [(start, KINDS[kind], end) for start, kind, end, _ in sorted(found)]
 

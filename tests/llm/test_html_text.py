@@ -21,6 +21,12 @@ def test_frame_and_markup_go():
     assert main_text(page) == "Title & more First bold text, it goes on. Next line Second <para> é Item one Item two"
 
 
+def test_only_class_id_and_role_name_a_frame():
+    page = body("""<div style="overflow: hidden" data-id="menu"><p>Some text, kept.</p></div>
+        <div hidden><p>Not shown, ever.</p></div><div id='sideBar' title="x"><p>More links, here.</p></div>""")
+    assert main_text(page) == "Some text, kept."
+
+
 def test_paths_decide_without_an_article():
     text = "A sentence with some length, and a comma; it goes on like this for a while. " * 4
     page = body("<div><span>Home</span></div><table><tr><td>x</td><td>y</td></tr></table>" + f"<div><p>{text}</p>" * 5)
