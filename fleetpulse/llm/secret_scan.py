@@ -40,6 +40,8 @@ KINDS = ["assign", "access", "hex", "format"]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Credentials of each kind that the grammar is learned from, at most.
 TRAINING_VALUES = 400
+#: Parts in which the values of one kind are first thinned out, so that no task ranks all of them.
+SHARES = 64
 #: Bits per character by which a candidate must fit the grammar better than ordinary words.
 LEAST_FIT = 1.0
 
@@ -181,9 +183,12 @@ def known_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = (map_texts(docs, id_col, text_col, values, "found array<struct<kind:string,value:string>>")
              .select(F.explode("found").alias("found")).select("found.*")
              .withColumn("value", F.substring("value", 1, 256)).distinct())
-    by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    return (found.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_kind)
-            .select("kind", "value"))
+    # a value among the first of its kind is also among the first of its share of the kind
+    found = found.withColumn("share", F.pmod(F.xxhash64("value"), F.lit(SHARES)))
+    for group in (["kind", "share"], ["kind"]):
+        by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("value"), "value")
+        found = found.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_kind)
+    return found.select("kind", "value")
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None, id_col: str = "doc_id",
