@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators.sequence import add_lags, add_running, sequence
 from fleetpulse.schema import SEQUENCE_ORDER
+from fleetpulse.session import materialize
 
 
 def final_stop_arrivals(reports: DataFrame, **kw) -> DataFrame:
@@ -50,17 +51,18 @@ def trip_summary(reports: DataFrame, **kw) -> DataFrame:
                     "end_delay", "reached"))
 
 
-def terminal_layovers(reports: DataFrame, **kw) -> DataFrame:
+def terminal_layovers(reports: DataFrame, key: tuple[str, ...] = ("id",), **kw) -> DataFrame:
     """One row per arrival at the final stop, with the time until the vehicle's next trip starts.
 
     The next trip starts with the report right after the arrival if that has another
     final stop.  If it has the same one, the vehicle drove on within its trip, and
     ``next_started`` and ``layover_ms`` are null, as they are when no report follows.
-    Reports without a stop id are skipped and don't split a stay.
+    Reports without a stop id are skipped and don't split a stay.  ``key`` names the
+    columns whose reports form one sequence.
     """
     known = reports.filter(F.col("laststopid").isNotNull() & F.col("finalstopid").isNotNull())
     df = known.withColumn("_at", F.col("laststopid") == F.col("finalstopid"))
-    s = add_lags(sequence(df, "id", [*SEQUENCE_ORDER, "finalstopid", "laststopid"], **kw),
+    s = add_lags(sequence(df, list(key), [*SEQUENCE_ORDER, "finalstopid", "laststopid"], **kw),
                  {"_at": 1, "finalstopid": 1})
     after_stay = F.coalesce("_at_lag1", F.lit(False))
     other_stop = F.col("finalstopid") != F.col("finalstopid_lag1")
@@ -71,10 +73,57 @@ def terminal_layovers(reports: DataFrame, **kw) -> DataFrame:
     # the report after a stay ends the run before its own, if it has one
     ended = F.struct((F.col("_run") - F.when(starts, 1).otherwise(0)).alias("run"), F.lit(None).cast("int").alias("stop"),
                      F.lit(None).cast("long").alias("at"), F.when(after_stay & other_stop, F.col("lastupdate")).alias("next"))
-    return (s.finish().select("id", F.explode(F.array(own, ended)).alias("r"))
-            .groupBy("id", "r.run")
+    return (s.finish().select(*key, F.explode(F.array(own, ended)).alias("r"))
+            .groupBy(*key, "r.run")
             .agg(F.max("r.stop").alias("stop"), F.min("r.at").alias("arrived"), F.max("r.at").alias("departed"),
                  F.max("r.next").alias("next_started"))
             .filter(F.col("arrived").isNotNull())
-            .select("id", F.col("stop").cast("int"), "arrived", "departed", "next_started",
+            .select(*key, F.col("stop").cast("int"), "arrived", "departed", "next_started",
                     (F.col("next_started") - F.col("arrived")).alias("layover_ms")))
+
+
+def peak_occupancy(stays: DataFrame, **kw) -> DataFrame:
+    """Per terminal and vehicle type: its stays, the most vehicles there at one instant, and when first.
+
+    A stay lasts from ``arrived`` to ``next_started`` (``departed`` if null), ends included.
+    A vehicle's stays that overlap or touch are joined first, so that it counts once.  Then
+    arrivals add one vehicle and departures take one away, in order of time; at the same
+    instant arrivals come first.
+    """
+    place = ["stop", "vtype"]
+    spans = stays.select("id", *place, "arrived", F.coalesce("next_started", "departed").alias("until"))
+    s = sequence(spans, ["id", *place], ["arrived", "until"], time_col="arrived", **kw)
+    s = add_running(s, "_reached", F.col("until"), "max", include_current=False)
+    apart = F.col("_reached").isNull() | (F.col("arrived") > F.col("_reached"))
+    s = add_running(s, "_visit", F.when(apart, 1).otherwise(0), "sum")
+    visits = materialize(s.finish().groupBy("id", *place, "_visit").agg(
+        F.min("arrived").alias("arrived"), F.max("until").alias("until"), F.count(F.lit(1)).alias("stays")), "visits")
+    steps = visits.select(*place, F.inline(F.array(
+        F.struct(F.col("arrived").alias("at"), F.lit(1).alias("change"), F.col("stays").alias("stays")),
+        F.struct(F.col("until").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("stays")))))
+    steps = steps.withColumn("leaves", F.col("change") < 0)
+    present = add_running(sequence(steps, place, ["at", "leaves"], time_col="at", **kw), "present", F.col("change"), "sum")
+    peak = F.max(F.struct("present", (-F.col("at")).alias("before")))
+    return (present.finish().groupBy(*place).agg(F.sum("stays").alias("stays"), peak.alias("peak"))
+            .select(*place, "stays", F.col("peak.present").cast("long").alias("peak_vehicles"),
+                    (-F.col("peak.before")).alias("peak_at")))
+
+
+def stop_headways(reports: DataFrame, **kw) -> DataFrame:
+    """Per passage of a vehicle at a stop, the vehicle of the same line and direction before it and the time since.
+
+    A passage is a run of a vehicle's reports with the same line, final stop and last stop;
+    it happens when the run's first report was sent.  Reports without one of these are skipped.
+    """
+    run = ["lineid", "finalstopid", "laststopid"]
+    known = reports.dropna(subset=run)
+    s = add_lags(sequence(known, "id", [*SEQUENCE_ORDER, *run], **kw), {c: 1 for c in run})
+    same = F.lit(True)
+    for column in run:
+        same = same & F.col(column).eqNullSafe(F.col(f"{column}_lag1"))
+    passages = materialize(s.finish().filter(~same).select(
+        "lineid", "finalstopid", F.col("laststopid").alias("stop"), "id", F.col("lastupdate").alias("passed_at")), "passages")
+    s = add_lags(sequence(passages, ["lineid", "finalstopid", "stop"], ["passed_at", "id"], time_col="passed_at", **kw),
+                 {"id": 1, "passed_at": 1})
+    return s.finish().select("lineid", "finalstopid", "stop", "id", "passed_at", F.col("id_lag1").alias("previous_id"),
+                             (F.col("passed_at") - F.col("passed_at_lag1")).alias("headway_ms"))

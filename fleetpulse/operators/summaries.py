@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.timefmt import truncate_ms
+from fleetpulse.schema import REPORT_COLUMNS
 
 # Relative error bound of the quantile sketches (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -80,3 +81,20 @@ def area_delay_extremes(inside: DataFrame) -> DataFrame:
             .groupBy("area_id", "hour")
             .agg(F.count(F.lit(1)).alias("elements_len"), F.min("delay").alias("min_delay"),
                  F.max("delay").alias("max_delay")))
+
+
+def daily_lines(reports: DataFrame) -> DataFrame:
+    """Per UTC day and line: vehicles, reports and delays, beside the mean delay of the day before.
+
+    ``reports`` may repeat; equal reports count once.
+    """
+    day = F.to_date(F.timestamp_millis("lastupdate")).alias("service_date")
+    known = reports.dropna(subset=["lineid", "delay"]).select(*REPORT_COLUMNS).distinct()
+    per_vehicle = known.groupBy(day, "lineid", "id").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_if(F.col("delay") > 0).alias("delayed"), F.sum("delay").alias("delay"))
+    per_line = per_vehicle.groupBy("service_date", "lineid").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.sum("reports").alias("reports"), F.sum("delayed").alias("delayed"),
+        (F.sum("delay") / F.sum("reports")).alias("mean_delay"))
+    earlier = Window.partitionBy("lineid").orderBy("service_date")
+    day_before = F.lag("service_date").over(earlier) == F.date_sub("service_date", 1)
+    return per_line.withColumn("previous_mean_delay", F.when(day_before, F.lag("mean_delay").over(earlier)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import cadence, delays, runs, summaries, windows
 from fleetpulse.operators.filters import (active_only, at_final_stop, delayed_only,
                                           in_bounding_box)
-from fleetpulse.session import use_utc
+from fleetpulse.session import materialize, use_utc
 from fleetpulse.sources.tables import read_positions
 
 # Default rectangle of task 1: the whole world, so every located report qualifies.
@@ -130,6 +130,18 @@ def terminal_layovers(spark: SparkSession, data_dir: str, vtype: int = 2) -> Dat
     return runs.terminal_layovers(_active(spark, data_dir).filter(F.col("vtype") == F.lit(vtype)))
 
 
+def terminal_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal and vehicle type, the most vehicles standing there at once, to size terminals."""
+    reports = _active(spark, data_dir).filter(F.col("vtype").isNotNull())
+    stays = runs.terminal_layovers(reports, key=("id", "vtype"))
+    return runs.peak_occupancy(materialize(stays, "terminal-stays"))
+
+
+def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between successive vehicles of a line at each stop, to find bunching and gaps in service."""
+    return runs.stop_headways(_active(spark, data_dir))
+
+
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's trips (runs of one final stop) with span, end delay and arrival flag."""
     return runs.trip_summary(_active(spark, data_dir))

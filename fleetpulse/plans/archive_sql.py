@@ -175,3 +175,43 @@ SELECT id, min(lastupdate) AS started, max(lastupdate) AS ended,
        coalesce(bool_or(laststopid = finalstopid), false) AS reached
 FROM r GROUP BY id, trip
 """
+
+STOP_HEADWAYS = """
+WITH r AS (
+  SELECT *, lag(lineid) OVER w AS line0, lag(finalstopid) OVER w AS final0, lag(laststopid) OVER w AS last0
+  FROM positions
+  WHERE lower(isinactive) <> 'true' AND lineid IS NOT NULL AND finalstopid IS NOT NULL AND laststopid IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY lastupdate, globalid NULLS FIRST, delay NULLS FIRST, lineid, finalstopid, laststopid)
+)
+SELECT lineid, finalstopid, laststopid AS stop, id, lastupdate AS passed_at, lag(id) OVER p AS previous_id,
+       lastupdate - lag(lastupdate) OVER p AS headway_ms
+FROM r
+WHERE (lineid, finalstopid, laststopid) IS DISTINCT FROM (line0, final0, last0)
+WINDOW p AS (PARTITION BY lineid, finalstopid, laststopid ORDER BY lastupdate, id)
+"""
+
+TERMINAL_PEAK_OCCUPANCY = """
+WITH r AS (
+  SELECT id, vtype, finalstopid AS stop, lastupdate AS moment, laststopid = finalstopid AS stands,
+         row_number() OVER w AS n, lag(laststopid = finalstopid) OVER w AS stood, lag(finalstopid) OVER w AS stop0,
+         lead(finalstopid) OVER w AS next_stop, lead(lastupdate) OVER w AS next_at
+  FROM positions
+  WHERE lower(isinactive) <> 'true' AND vtype IS NOT NULL AND finalstopid IS NOT NULL AND laststopid IS NOT NULL
+  WINDOW w AS (PARTITION BY id, vtype ORDER BY lastupdate, globalid NULLS FIRST, delay NULLS FIRST, finalstopid, laststopid)
+), numbered AS (
+  SELECT *, sum(CASE WHEN stood AND stop0 = stop THEN 0 ELSE 1 END) OVER (PARTITION BY id, vtype ORDER BY n) AS stay
+  FROM r WHERE stands
+), stays AS (
+  SELECT id, vtype, any_value(stop) AS stop, min(moment) AS arrived,
+         max(CASE WHEN next_stop <> stop THEN next_at ELSE moment END) AS until
+  FROM numbered GROUP BY id, vtype, stay
+), present AS (
+  SELECT a.stop, a.vtype, a.arrived AS moment, count(DISTINCT b.id) AS vehicles
+  FROM (SELECT DISTINCT stop, vtype, arrived FROM stays) a
+  JOIN stays b ON a.stop = b.stop AND a.vtype = b.vtype AND a.arrived BETWEEN b.arrived AND b.until
+  GROUP BY ALL
+)
+SELECT stop, vtype, stays, max(vehicles) AS peak_vehicles, arg_min(moment, (-vehicles, moment)) AS peak_at
+FROM present JOIN (SELECT stop, vtype, count(*) AS stays FROM stays GROUP BY ALL) USING (stop, vtype)
+GROUP BY ALL
+"""

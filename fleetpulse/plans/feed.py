@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import decode
+from fleetpulse.functions import decode, fields
 from fleetpulse.functions.activity import is_active
 from fleetpulse.operators import archive as archive_ops
 from fleetpulse.operators import cadence, disorder
@@ -134,3 +134,9 @@ def latest_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = archive_ops.upsert_latest_state(current, archive_ops.state_candidates(feed, "feed"))
     merged.write.parquet(f"{run}/state-1")
     return spark.read.parquet(f"{run}/state-1").select(*archive_ops.STATE_COLUMNS)
+
+
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON fields the messages carry, with which types and since when, to notice changes of the feed."""
+    use_utc(spark)
+    return fields.field_profile(read_feed_lines(spark, data_dir))

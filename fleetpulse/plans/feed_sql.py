@@ -195,3 +195,19 @@ FROM (
         FROM ({_TIMED}) t) u
 ) x WHERE r = 1
 """
+
+DAILY_LINE_REPORT = f"""
+WITH fed AS ({PARSE_REPORTS}), r AS (
+  SELECT * EXCLUDE (received_at) FROM positions
+  UNION
+  SELECT * EXCLUDE (line_id) FROM (SELECT * FROM fed)
+), days AS (
+  SELECT CAST(make_timestamp(lastupdate * 1000) AS DATE) AS service_date, lineid, count(DISTINCT id) AS vehicles,
+         count(*) AS reports, count(*) FILTER (delay > 0) AS delayed, avg(delay) AS mean_delay
+  FROM r
+  WHERE id IS NOT NULL AND lastupdate IS NOT NULL AND lower(isinactive) <> 'true' AND lineid IS NOT NULL AND delay IS NOT NULL
+  GROUP BY ALL
+)
+SELECT d.*, e.mean_delay AS previous_mean_delay
+FROM days d LEFT JOIN days e ON e.lineid = d.lineid AND e.service_date = d.service_date - 1
+"""

@@ -2,7 +2,7 @@
 
 import random
 
-from fleetpulse.operators.runs import terminal_layovers
+from fleetpulse.operators.runs import peak_occupancy, stop_headways, terminal_layovers
 from fleetpulse.plans import archive
 
 
@@ -39,3 +39,18 @@ def test_random_trips(spark):
 def test_archive(spark, data_root):
     rows = archive.terminal_layovers(spark, f"{data_root}/odd").collect()
     assert rows and all(r.layover_ms is None or r.layover_ms >= r.departed - r.arrived for r in rows)
+
+
+def test_peaks_and_headways_of_split_keys(spark, data_root):
+    reports = archive.active_positions(spark, f"{data_root}/odd").filter("vtype is not null")
+    stays = terminal_layovers(reports, key=("id", "vtype"))
+    for of, rows in ((peak_occupancy, stays), (stop_headways, reports)):
+        whole, split = (sorted(map(tuple, of(rows, max_key_rows=limit).collect()), key=str) for limit in (2_000_000, 50))
+        assert whole and whole == split
+
+
+def test_touching_stays_count_once(spark):
+    stays = spark.createDataFrame([("a", 1, 2, 10, 20, 30), ("a", 1, 2, 30, 40, None), ("b", 1, 2, 40, 40, None),
+                                   ("c", 1, 2, 41, 42, 50), ("c", 1, 3, 41, 42, 50)],
+                                  "id string, stop int, vtype int, arrived long, departed long, next_started long")
+    assert sorted(map(tuple, peak_occupancy(stays).collect())) == [(1, 2, 4, 2, 40), (1, 3, 1, 1, 41)]
