@@ -1,10 +1,12 @@
-"""Main text of web pages, chosen by tag paths.
+"""Main text of web pages, from the area that tag paths point to.
 
 A page is read as text blocks, each with the path of block elements from the root to it. The blocks of
 one path belong to one kind of content, however many there are. Per path, two ratios are
 aggregated: text length and punctuation marks, both per block. Each is smoothed over neighbouring
 blocks, the two are fused by multiplication, and paths above a share of the page's spread are
-content. Text of the page's frame (menus, headers, footers, sidebars, adverts, notices, forms, reader
+content. The innermost element around all of their blocks is the content area, unless the page marks its
+article itself. All text of the area is kept, short lists, tables and headings too, and so is a main
+heading above it. Text of the page's frame (menus, headers, footers, sidebars, adverts, notices, forms, reader
 comments) is told by element names, roles and class names, and takes no part.
 """
 
@@ -14,6 +16,7 @@ import html
 import math
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
@@ -46,9 +49,8 @@ CLOSES = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "tr": ["tr", "td
           "th": ["td", "th"], "option": ["option"]}
 SCOPES = "ul ol dl table article section div main body".split()
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
-#: Share of the standard deviation of path scores that a content path reaches; less evidence is
-#: needed inside an element that the page marks as its article.
-LEAST_SPREAD, LEAST_SPREAD_MARKED = 0.3, 0.02
+#: Share of the standard deviation of path scores that a content path reaches.
+LEAST_SPREAD = 0.3
 
 
 def in_frame(tag: str, attributes: str) -> bool:
@@ -70,16 +72,26 @@ def in_frame(tag: str, attributes: str) -> bool:
 FRAME = set(FRAME_WORDS)
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """(path, in the frame, text) of every text block in page order.
+@dataclass(slots=True)
+class Element:
+    """A block element; its parent is a place in the page's list of elements, where parents come first."""
+
+    tag: str
+    parent: int
+    frame: bool
+
+
+def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
+    """The page's block elements, and (element, text) of every text block in page order.
 
     Character references are decoded, white space becomes one space, and empty blocks are left out.
+    The first element is the page itself.
     """
-    blocks, text, stack, at = [], [], [], 0
+    elements, blocks, text, stack, at = [Element("", 0, False)], [], [], [0], 0
 
     def close_block() -> None:
         if words := " ".join("".join(text).split()):
-            blocks.append((tuple(tag for tag, _ in stack), bool(stack and stack[-1][1]), words))
+            blocks.append((stack[-1], words))
         text.clear()
 
     while found := MARKUP.match(page, at):
@@ -100,20 +112,37 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
             continue
         if end:
             # an end tag closes what is open inside its element; a stray one closes nothing
-            open_tags = [name for name, _ in stack]
+            open_tags = [elements[i].tag for i in stack]
             if tag in open_tags:
                 del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
             continue
         for name in [*CLOSES.get(tag, []), "p"]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
+            for i in range(len(stack) - 1, 0, -1):
+                if elements[stack[i]].tag == name:
                     del stack[i:]
                     break
-                if stack[i][0] in SCOPES:
+                if elements[stack[i]].tag in SCOPES:
                     break
-        stack.append((tag, bool(stack and stack[-1][1]) or in_frame(tag, found[3] or "")))
+        elements.append(Element(tag, stack[-1], in_frame(tag, found[3] or "")))
+        stack.append(len(elements) - 1)
     close_block()
-    return blocks
+    return elements, blocks
+
+
+def inherited(elements: list[Element], own: list[bool]) -> list[bool]:
+    """Whether each element or one around it has a property."""
+    out = []
+    for element, value in zip(elements, own, strict=True):
+        out.append(value or bool(out) and out[element.parent])
+    return out
+
+
+def totals_within(elements: list[Element], own: list[int]) -> list[int]:
+    """The sum of a number over each element and all elements inside it."""
+    out = list(own)
+    for i in range(len(elements) - 1, 0, -1):
+        out[elements[i].parent] += out[i]
+    return out
 
 
 def smoothed(values: list[float]) -> list[float]:
@@ -123,15 +152,8 @@ def smoothed(values: list[float]) -> list[float]:
     return [sum(w * padded[i + k] for k, w in enumerate(weights)) / sum(weights) for i in range(len(values))]
 
 
-def main_text(page: str) -> str:
-    """The page's content blocks in page order, joined by one space; empty if there is none."""
-    blocks = [(path, text) for path, frame, text in text_blocks(page) if not frame]
-    # where the page marks its article, content outside it belongs to the frame
-    mark = next((x for x in ("article", "main") if any(x in path for path, _ in blocks)), None)
-    if mark:
-        blocks = [x for x in blocks if mark in x[0]]
-    if not blocks:
-        return ""
+def content_paths(blocks: list[tuple[int, str]]) -> set[int]:
+    """The paths whose score reaches a share of the spread of all; blocks are (path, text)."""
     totals = defaultdict(lambda: [0, 0, 0])
     for path, text in blocks:
         own = totals[path]
@@ -146,8 +168,34 @@ def main_text(page: str) -> str:
     scores = {path: sum(x) / len(x) for path, x in fused.items()}
     mean = sum(scores.values()) / len(scores)
     spread = math.sqrt(sum((x - mean) ** 2 for x in scores.values()) / len(scores))
-    least = spread * (LEAST_SPREAD_MARKED if mark else LEAST_SPREAD)
-    return " ".join(text for path, text in blocks if scores[path] >= least)
+    return {path for path, score in scores.items() if score >= LEAST_SPREAD * spread}
+
+
+def main_text(page: str) -> str:
+    """The page's content blocks in page order, joined by one space; empty if there is none."""
+    elements, blocks = text_blocks(page)
+    framed = inherited(elements, [x.frame for x in elements])
+    blocks = [(i, text) for i, text in blocks if not framed[i]]
+    # where the page marks its article, content outside it belongs to the frame
+    for mark in ("article", "main"):
+        inside = inherited(elements, [x.tag == mark for x in elements])
+        if marked := [text for i, text in blocks if inside[i]]:
+            return " ".join(marked)
+    if not blocks:
+        return ""
+    # elements with the same tags from the page down to them share a path
+    known, paths = {}, []
+    for element in elements:
+        paths.append(known.setdefault((paths[element.parent] if paths else -1, element.tag), len(known)))
+    chosen = content_paths([(paths[i], text) for i, text in blocks])
+    own = [0] * len(elements)
+    for i, _ in blocks:
+        own[i] += paths[i] in chosen
+    held = totals_within(elements, own)
+    # elements that hold all content blocks lie inside each other, the innermost comes last
+    area = max(i for i, n in enumerate(held) if n == held[0])
+    inside = inherited(elements, [i == area or x.tag == "h1" for i, x in enumerate(elements)])
+    return " ".join(text for i, text in blocks if inside[i])
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -33,6 +33,17 @@ def test_paths_decide_without_an_article():
     assert main_text(page) == " ".join([text.strip()] * 5)
 
 
+def test_short_blocks_of_the_content_stay():
+    text = ("A sentence, with marks; and more. " * 15).strip()
+    table = "<table>" + "<tr><td>12<td>ab" * 30 + "</table>"
+    content = (f"<h2>Part one</h2>{f'<p>{text}</p>' * 9}<ul><li>First item without marks<li>Second item<li>Third</ul>"
+               f"{table}<pre>x = 1</pre><h3>End</h3>")
+    want = " ".join(["Title Part one", *[text] * 9, "First item without marks Second item Third", *["12 ab"] * 30, "x = 1 End"])
+    for page in (f"<article><h1>Title</h1>{content}</article>", f"<main><h1>Title</h1>{content}</main>", f"<h1>Title</h1>{content}",
+                 f"<div>Home</div><h1>Title</h1><div>{content}</div>"):
+        assert main_text(body(page)) == want
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<", "<p", "<!-- open", "</div></p>", "<p>a<p>b", "<script>x", "<a href=\"x>y",
              "<p>" * 3000 + "deep", "<article>" + "<p>long text, here.</p>" * 20_000, "\x00<p>z</p>"]
