@@ -7,7 +7,8 @@ blocks, the two are fused by multiplication, and paths above a share of the page
 content. The innermost element around all of their blocks is the content area, unless the page marks its
 article itself. All text of the area is kept, short lists, tables and headings too, and so is a main
 heading above it. Text of the page's frame (menus, headers, footers, sidebars, adverts, notices, forms, reader
-comments) is told by element names, roles and class names, and takes no part.
+comments) is told by element names, roles and class names, and takes no part. A name doesn't make
+a frame of an element that holds the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -38,12 +39,17 @@ VOID = "area base br col embed hr img input link meta source track wbr".split()
 INLINE = """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr img""".split()
 #: Elements, roles, and words in class names and ids of a page's frame.
-FRAME_TAGS = "nav header footer aside form menu dialog button head".split()
+FRAME_TAGS = "nav header footer aside menu dialog button head".split()
 FRAME_ROLES = "navigation banner contentinfo complementary search form menu menubar dialog alert".split()
 FRAME_WORDS = """ad ads advert advertisement sponsored sponsor promo banner nav navbar navigation menu breadcrumb
     breadcrumbs header masthead footer sidebar aside widget cookie cookies consent notice notification alert modal popup
     overlay newsletter subscribe subscription signup login share sharing social related recommended comments comment
     discussion disqus replies respond pagination pager toolbar skip""".split()
+#: Frame words of elements that can hold more text than the page's content.
+LONG_FRAME_WORDS = """cookie cookies consent modal popup overlay comments comment discussion disqus replies
+    respond""".split()
+#: Starts of class names that tell how a page is laid out or built, not what the element holds.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:(?:has|no|with|without)[_-]\S+|elementor-widget(?=[\s-]|$))")
 #: Start tags that end an open paragraph, item or cell of the same kind.
 CLOSES = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "tr": ["tr", "td", "th"], "td": ["td", "th"],
           "th": ["td", "th"], "option": ["option"]}
@@ -51,25 +57,34 @@ SCOPES = "ul ol dl table article section div main body".split()
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 #: Share of the standard deviation of path scores that a content path reaches.
 LEAST_SPREAD = 0.3
+#: Share of the page's text from which an element is no frame, whatever its name.
+MOST_TEXT = 0.75
+#: What tells that an element is part of the frame, from none to certain.
+CONTENT, NAMED, NAMED_LONG, FRAME = range(4)
 
 
-def in_frame(tag: str, attributes: str) -> bool:
+def frame_sign(tag: str, attributes: str) -> int:
+    """How an element's name, role, class and id tell that it is part of the frame."""
     if tag in FRAME_TAGS:
-        return True
+        return FRAME
+    sign = NAMED if tag == "form" else CONTENT
     for name, value in ATTRIBUTE.findall(attributes):
-        words = re.split(r"[\s_-]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", value.strip("\"'")).lower())
-        if name.lower() == "role" and words[0] in FRAME_ROLES:
-            return True
-        if name.lower() == "hidden" or name.lower() == "aria-hidden" and words[0] == "true":
-            return True
-        if name.lower() in ("class", "id") and tag not in ("html", "body", "main", "article"):
+        name, value = name.lower(), value.strip("\"'")
+        if name in ("class", "id"):
+            value = LAYOUT_NAMES.sub("", value)
+        words = re.split(r"[\s_-]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower())
+        if name == "role" and words[0] in FRAME_ROLES:
+            return FRAME
+        if name == "hidden" or name == "aria-hidden" and words[0] == "true":
+            return FRAME
+        if name in ("class", "id") and tag not in ("html", "body", "main", "article"):
             # side-bar and sideBar are written for sidebar
-            if FRAME.intersection(words) or FRAME.intersection(map("".join, pairwise(words))):
-                return True
-    return False
+            if found := NAMES.intersection([*words, *map("".join, pairwise(words))]):
+                sign = max(sign, NAMED_LONG if found.intersection(LONG_FRAME_WORDS) else NAMED)
+    return sign
 
 
-FRAME = set(FRAME_WORDS)
+NAMES = set(FRAME_WORDS)
 
 
 @dataclass(slots=True)
@@ -78,29 +93,34 @@ class Element:
 
     tag: str
     parent: int
-    frame: bool
+    sign: int
 
 
-def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
-    """The page's block elements, and (element, text) of every text block in page order.
+def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
+    """The page's block elements, and (element, text, characters outside links) of every text block.
 
     Character references are decoded, white space becomes one space, and empty blocks are left out.
     The first element is the page itself.
     """
-    elements, blocks, text, stack, at = [Element("", 0, False)], [], [], [0], 0
+    elements, blocks, text, stack, at = [Element("", 0, CONTENT)], [], [], [0], 0
+    in_link, linked = False, 0
 
     def close_block() -> None:
+        nonlocal in_link, linked
         if words := " ".join("".join(text).split()):
-            blocks.append((stack[-1], words))
+            blocks.append((stack[-1], words, max(0, len(words) - linked)))
         text.clear()
+        in_link, linked = False, 0
 
     while found := MARKUP.match(page, at):
         end, tag, at = found[1], (found[2] or "").lower(), found.end()
         if not tag:
             if not found[0].startswith(("<!", "<?")):
                 text.append(html.unescape(found[0]))
+                linked += in_link * len(text[-1])
             continue
         if tag in INLINE:
+            in_link = not end if tag == "a" else in_link
             continue
         close_block()
         if tag in VOID:
@@ -123,7 +143,7 @@ def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                     break
                 if elements[stack[i]].tag in SCOPES:
                     break
-        elements.append(Element(tag, stack[-1], in_frame(tag, found[3] or "")))
+        elements.append(Element(tag, stack[-1], frame_sign(tag, found[3] or "")))
         stack.append(len(elements) - 1)
     close_block()
     return elements, blocks
@@ -152,6 +172,36 @@ def smoothed(values: list[float]) -> list[float]:
     return [sum(w * padded[i + k] for k, w in enumerate(weights)) / sum(weights) for i in range(len(values))]
 
 
+def frames(elements: list[Element], blocks: list[tuple[int, str, int]]) -> list[bool]:
+    """Whether each element lies in the page's frame.
+
+    A form, or an element named like a frame, can also be wrapped around the content. It is no frame if
+    it holds the main element, an article longer than all text outside frames, or most of the text.
+    """
+    if all(x.sign in (CONTENT, FRAME) for x in elements):
+        return inherited(elements, [x.sign == FRAME for x in elements])
+    certain = inherited(elements, [x.sign == FRAME for x in elements])
+    long = inherited(elements, [x.sign >= NAMED_LONG for x in elements])
+    named = inherited(elements, [x.sign >= NAMED for x in elements])
+    # reader comments and the like count only on a page that has no other text
+    left_out = long if any(n and not long[i] for i, _, n in blocks) else certain
+    own, outside = [0] * len(elements), 0
+    for i, _, n in blocks:
+        own[i] += 0 if left_out[i] else n
+        outside += 0 if named[i] else n
+    held = totals_within(elements, own)
+    kept = [i for i, x in enumerate(elements) if x.tag == "main" and not certain[i]]
+    longest = max((i for i, x in enumerate(elements) if x.tag == "article"), key=held.__getitem__, default=0)
+    if not kept and held[longest] > outside:
+        kept = [longest]
+    around = [0] * len(elements)
+    for i in kept:
+        around[i] = 1
+    around = totals_within(elements, around)
+    opened = [bool(n) or not kept and held[i] > MOST_TEXT * held[0] for i, n in enumerate(around)]
+    return inherited(elements, [x.sign == FRAME or x.sign > CONTENT and not opened[i] for i, x in enumerate(elements)])
+
+
 def content_paths(blocks: list[tuple[int, str]]) -> set[int]:
     """The paths whose score reaches a share of the spread of all; blocks are (path, text)."""
     totals = defaultdict(lambda: [0, 0, 0])
@@ -174,8 +224,8 @@ def content_paths(blocks: list[tuple[int, str]]) -> set[int]:
 def main_text(page: str) -> str:
     """The page's content blocks in page order, joined by one space; empty if there is none."""
     elements, blocks = text_blocks(page)
-    framed = inherited(elements, [x.frame for x in elements])
-    blocks = [(i, text) for i, text in blocks if not framed[i]]
+    framed = frames(elements, blocks)
+    blocks = [(i, text) for i, text, _ in blocks if not framed[i]]
     # where the page marks its article, content outside it belongs to the frame
     for mark in ("article", "main"):
         inside = inherited(elements, [x.tag == mark for x in elements])

@@ -44,6 +44,20 @@ def test_short_blocks_of_the_content_stay():
         assert main_text(body(page)) == want
 
 
+def test_wrappers_named_like_a_frame():
+    text = ("A sentence, with marks; and more. " * 15).strip()
+    rest = "<div class=sidebar><p>More to read, here.</p></div><div id=comments><article>" + "<p>Great post, thanks!</p>" * 90 + "</article></div>"
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<div class=no-sidebar>", "</div>"), ("<form id=page>", "</form>"),
+                       ("<div class='elementor-widget'>", "</div>"), ("<div class='sidebar layout'>", "</div>")):
+        for content in (f"<article><p>{text}</p></article>", f"<main><p>{text}</p></main>", f"<p>{text}</p>"):
+            assert main_text(body(f"<nav>Menu</nav>{start}{content}{rest}{end}")) == text, (start, content)
+            assert main_text(body(f"{start}{content}{end}{rest}")) == text, (start, content)
+    widget = f"<div class='elementor-element elementor-widget elementor-widget-text'><p>{text}</p></div>"
+    assert main_text(body(widget * 5 + "<div class=elementor-widget-nav-menu>Menu</div>")) == " ".join([text] * 5)
+    teaser = "<div class=related><article><p>Another article, in short.</p></article></div>"
+    assert main_text(body(f"<div><p>{text}</p></div>{teaser}")) == text
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<", "<p", "<!-- open", "</div></p>", "<p>a<p>b", "<script>x", "<a href=\"x>y",
              "<p>" * 3000 + "deep", "<article>" + "<p>long text, here.</p>" * 20_000, "\x00<p>z</p>"]
