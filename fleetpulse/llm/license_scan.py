@@ -1,16 +1,20 @@
 """Finds licence notices in texts by comparing text windows with templates.
 
-Templates and texts are sets of five-word shingles. For a template of n shingles, a text is cut into
+Templates and texts are sets of five-word shingles. For a template of n shingles, each text is cut into
 windows of 2n shingles that start every n, so that each whole notice lies inside some window and makes
 up at least half of it. Each of the MinHash bands then picks the same shingle from the window and the
-template with a chance of at least one half, and all bands miss a notice once in 65,000 times.
-Windows that share a band with a template are verified: the share of the template's shingles found there,
-its exact containment, must reach the threshold.
+template with a chance of at least one half, and all bands miss a notice once in 65,000 times. A template
+of one shingle is looked up directly.
+
+Windows that share a band with a template only tell where to look. The text around them is searched for the
+stretches that hold most of the template's shingles. That share, the exact containment, must reach the threshold.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +61,38 @@ class Template:
     best: list[int]
 
 
+def best_stretches(places: list[int], hashes: list[int], size: int, least: float) -> list[tuple[int, int, float]]:
+    """(first, last, containment) of the stretches that hold enough of a template of ``size`` shingles.
+
+    ``places`` and ``hashes`` are the text's shingles that the template has too. A stretch is at most twice
+    as long as the template. The fullest come first, then the shortest, and none share a shingle.
+    """
+    def fullest(i: int, limit: int) -> None:
+        seen, last = set(), places[i]
+        for j in range(i, len(places)):
+            if places[j] >= min(limit, places[i] + 2 * size):
+                break
+            if hashes[j] not in seen:
+                seen.add(hashes[j])
+                last = places[j]
+        if len(seen) >= least * size:
+            heapq.heappush(waiting, (-len(seen), last - places[i], i, last))
+
+    waiting, taken, out = [], set(), []
+    for i in range(len(places)):
+        fullest(i, places[-1] + 1)
+    while waiting:
+        found, _, i, last = heapq.heappop(waiting)
+        stretch = range(places[i], last + 1)
+        limit = next((place for place in stretch if place in taken), None)
+        if limit is None:
+            taken.update(stretch)
+            out.append((places[i], last, -found / size))
+        elif limit > places[i]:
+            fullest(i, limit)
+    return out
+
+
 class Matcher:
     """Templates by their number of shingles, with what each band picks from them."""
 
@@ -74,44 +110,55 @@ class Matcher:
         joined = b"\n".join(data).lower()
         begins = np.cumsum([0, *(len(x) + 1 for x in data)])
         words, starts, ends = word_hashes(joined, PLAIN)
-        runs = shingles(words, SHINGLE_WORDS)
         owner = np.searchsorted(begins, starts, "right") - 1
-        own = owner[:len(runs)]
-        runs[own != owner[SHINGLE_WORDS - 1:]] = 0  # a run over two texts belongs to neither
-        picked = [bands_of(runs, band) for band in range(BANDS)]
         out = [[] for _ in texts]
+        runs = shingles(words, SHINGLE_WORDS)
+        # a run over two texts belongs to neither
+        whole = np.flatnonzero(owner[:len(runs)] == owner[SHINGLE_WORDS - 1:])
+        runs, own = runs[whole], owner[whole]
+        for template, first, last, share in self._matches(runs, own, least):
+            text = own[first]
+            a, b = starts[whole[first]] - begins[text], ends[whole[last] + SHINGLE_WORDS - 1] - begins[text]
+            start = len(data[text][:a].decode())
+            out[text].append((template.name, start, start + len(data[text][a:b].decode()), share))
+        return [sorted(x, key=lambda m: (m[1], m[0])) for x in out]
+
+    def _matches(self, runs: np.ndarray, own: np.ndarray, least: float) -> Iterator[tuple[Template, int, int, float]]:
+        """(template, first run, last run, containment) of every notice; ``own`` is each run's text."""
+        if not len(runs):
+            return
+        begin = np.flatnonzero(np.diff(own, prepend=-1))
+        length = np.diff(begin, append=len(own))
+        begin, end = np.repeat(begin, length), np.repeat(begin + length, length)
+        picked = [bands_of(runs, band) for band in range(BANDS)] if max(self.by_size) > 1 else []
         for size, templates in self.by_size.items():
+            if size == 1:
+                for i in np.flatnonzero(np.isin(runs, np.concatenate([t.hashes for t in templates]))).tolist():
+                    yield from ((t, i, i, 1.0) for t in templates if t.hashes[0] == runs[i])
+                continue
+            cells = np.flatnonzero((np.arange(len(runs)) - begin) % size == 0)
+            followed = np.append(own[cells[1:]] == own[cells[:-1]], False)
             near = defaultdict(set)
             for band, order in enumerate(picked):
-                if not len(order):
-                    continue
-                least_of = np.minimum.reduceat(order, np.arange(0, len(order), size))
-                window = np.minimum(least_of, np.append(least_of[1:], least_of[-1]))
-                few = np.flatnonzero(np.isin(window, np.array([t.best[band] for t in templates], np.uint64)))
-                for i in few.tolist():
+                least_of = np.minimum.reduceat(order, cells)
+                window = np.where(followed, np.minimum(least_of, np.append(least_of[1:], least_of[-1])), least_of)
+                for i in np.flatnonzero(np.isin(window, np.array([t.best[band] for t in templates], np.uint64))).tolist():
                     for k, template in enumerate(templates):
                         if window[i] == template.best[band]:
-                            near[k].add(i * size)
+                            near[k].add(int(cells[i]))
             for k, places in near.items():
-                for text, first, last, share in self._verified(runs, own, templates[k], sorted(places), size, least):
-                    a, b = starts[first] - begins[text], ends[last + SHINGLE_WORDS - 1] - begins[text]
-                    start = len(data[text][:a].decode())
-                    out[text].append((templates[k].name, start, start + len(data[text][a:b].decode()), share))
-        return [sorted(x, key=lambda m: (m[1], m[0])) for x in out]
-
-    @staticmethod
-    def _verified(runs: np.ndarray, own: np.ndarray, template: Template, places: list[int], size: int, least: float):
-        """(text, first run, last run, containment) of windows that hold enough of the template, each notice once."""
-        past = -1
-        for place in places:
-            window = np.arange(max(place, past + 1), min(place + 2 * size, len(runs)))
-            hits = window[np.isin(runs[window], template.hashes)]
-            for text in np.unique(own[hits]).tolist():
-                inside = hits[own[hits] == text]
-                share = len(np.unique(runs[inside])) / len(template.hashes)
-                if share >= least:
-                    past = int(inside[-1])
-                    yield text, int(inside[0]), past, share
+                areas = []
+                for place in sorted(places):
+                    # a notice that the window holds a part of lies in here as a whole
+                    a, b = max(int(begin[place]), place - 2 * size), min(int(end[place]), place + 4 * size)
+                    if areas and a < areas[-1][1]:
+                        areas[-1][1] = b
+                    else:
+                        areas.append([a, b])
+                for a, b in areas:
+                    hits = a + np.flatnonzero(np.isin(runs[a:b], templates[k].hashes))
+                    for found in best_stretches(hits.tolist(), runs[hits].tolist(), size, least):
+                        yield templates[k], *found
 
 
 def find_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_CONTAINMENT,

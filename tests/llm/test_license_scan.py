@@ -2,7 +2,7 @@
 
 import re
 
-from fleetpulse.llm.license_scan import TEMPLATES, find_notices, licensed_documents
+from fleetpulse.llm.license_scan import TEMPLATES, Matcher, find_notices, licensed_documents
 
 
 def words(text):
@@ -34,6 +34,16 @@ def test_notices_and_odd_rows(spark):
     assert find_notices(docs.limit(0)).count() == 0
 
 
+def test_notices_are_whole_wherever_they_start():
+    mit, matcher = TEMPLATES[2][1], Matcher(TEMPLATES)
+    texts = ["word " * n + f"{mit}. {mit}\n{mit}" + " word" * (n % 7) for n in range(40)]
+    together = matcher.find(texts, 0.8)
+    for n, (text, found) in enumerate(zip(texts, together, strict=True)):
+        starts = [5 * n + k * len(mit) + gap for k, gap in enumerate((0, 2, 3))]
+        assert found == [("MIT", start, start + len(mit), 1.0) for start in starts]
+        assert matcher.find([text], 0.8) == [found]
+
+
 def test_whole_table(spark, sf_dir):
     rows = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()
     want = {(r.doc_id, name) for r in rows if re.search("licen[sc]e", r.text or "", re.I)
