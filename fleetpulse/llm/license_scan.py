@@ -4,7 +4,7 @@ Templates and texts are sets of five-word shingles. For a template of n shingles
 windows of 2n shingles that start every n, so that each whole notice lies inside some window and makes
 up at least half of it. Each of the MinHash bands then picks the same shingle from the window and the
 template with a chance of at least one half, and all bands miss a notice once in 65,000 times. A template
-of one shingle is looked up directly.
+of one shingle is looked up directly; one of fewer than five words is a single shingle of its own length.
 
 Windows that share a band with a template only tell where to look. The text around them is searched for the
 stretches that hold most of the template's shingles. That share, the exact containment, must reach the threshold.
@@ -46,6 +46,50 @@ TEMPLATES = [
             "hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("All-Rights-Reserved", "All rights reserved"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "under an MIT License"),
+    ("MIT", "under MIT License"),
+    ("MIT", "The MIT License (MIT)"),
+    ("Apache-2.0", "under the Apache License, Version 2.0"),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "under the Apache 2.0 License"),
+    ("Apache-2.0", "under Apache 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-3.0", "GNU General Public License v3"),
+    ("GPL-3.0", "GNU GPL v3"),
+    ("GPL-3.0", "under the GPLv3"),
+    ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-2.0", "GNU General Public License v2"),
+    ("GPL-2.0", "GNU GPL v2"),
+    ("GPL-2.0", "under the GPLv2"),
+    ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "GNU Lesser General Public License v3"),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "GNU Lesser General Public License v2.1"),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "GNU Affero General Public License v3"),
+    # file headers that name the version, if any, only after more text
+    ("GPL", "GNU General Public License as published"),
+    ("LGPL", "GNU Lesser General Public License as published"),
+    ("AGPL", "GNU Affero General Public License as published"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-2-Clause", "2-Clause BSD License"),
+    ("BSD-2-Clause", "Simplified BSD License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-3-Clause", "3-Clause BSD License"),
+    ("ISC", "under the ISC License"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("CC-BY-4.0", "under CC BY 4.0"),
+    ("CC-BY-SA-4.0", "under CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", "under CC BY-NC 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    *((name, f"SPDX-License-Identifier: {name}") for name in """MIT Apache-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0
+      BSD-2-Clause BSD-3-Clause ISC MPL-2.0 Unlicense CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0""".split()),
 ]
 
 
@@ -93,16 +137,32 @@ def best_stretches(places: list[int], hashes: list[int], size: int, least: float
     return out
 
 
+def whole_notices(found: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """The matches by start; of those of one licence that overlap, the longest."""
+    kept: dict[str, list] = defaultdict(list)
+    for match in sorted(found, key=lambda m: (m[1], -m[2])):
+        own = kept[match[0]]
+        if not own or own[-1][2] <= match[1]:
+            own.append(match)
+        elif match[2] - match[1] > own[-1][2] - own[-1][1]:
+            own[-1] = match
+    return sorted((match for own in kept.values() for match in own), key=lambda m: (m[1], m[0]))
+
+
 class Matcher:
-    """Templates by their number of shingles, with what each band picks from them."""
+    """Templates by the words in a shingle and the number of shingles, with what each band picks from them."""
 
     def __init__(self, templates: list[tuple[str, str]]):
-        self.by_size: dict[int, list[Template]] = defaultdict(list)
+        self.by_words: dict[int, dict[int, list[Template]]] = defaultdict(lambda: defaultdict(list))
         for name, text in templates:
-            found = np.unique(shingles(word_hashes(text.encode().lower(), PLAIN)[0], SHINGLE_WORDS))
-            if not len(found):
-                raise ValueError(f"the template of {name} has fewer than {SHINGLE_WORDS} words")
-            self.by_size[len(found)].append(Template(name, found, [int(bands_of(found, b).min()) for b in range(BANDS)]))
+            words = word_hashes(text.encode().lower(), PLAIN)[0]
+            if not len(words):
+                raise ValueError(f"the template of {name} has no words")
+            n_words = min(SHINGLE_WORDS, len(words))
+            found = np.unique(shingles(words, n_words))
+            template = Template(name, found, [int(bands_of(found, b).min()) for b in range(BANDS)])
+            self.by_words[n_words][len(found)].append(template)
+        self.by_words = {n_words: dict(by_size) for n_words, by_size in self.by_words.items()}
 
     def find(self, texts: list[str], least: float) -> list[list[tuple[str, int, int, float]]]:
         """Per text: (template, start, end, containment) of each notice; code points, end exclusive."""
@@ -112,26 +172,29 @@ class Matcher:
         words, starts, ends = word_hashes(joined, PLAIN)
         owner = np.searchsorted(begins, starts, "right") - 1
         out = [[] for _ in texts]
-        runs = shingles(words, SHINGLE_WORDS)
-        # a run over two texts belongs to neither
-        whole = np.flatnonzero(owner[:len(runs)] == owner[SHINGLE_WORDS - 1:])
-        runs, own = runs[whole], owner[whole]
-        for template, first, last, share in self._matches(runs, own, least):
-            text = own[first]
-            a, b = starts[whole[first]] - begins[text], ends[whole[last] + SHINGLE_WORDS - 1] - begins[text]
-            start = len(data[text][:a].decode())
-            out[text].append((template.name, start, start + len(data[text][a:b].decode()), share))
-        return [sorted(x, key=lambda m: (m[1], m[0])) for x in out]
-
-    def _matches(self, runs: np.ndarray, own: np.ndarray, least: float) -> Iterator[tuple[Template, int, int, float]]:
+        for n_words, by_size in self.by_words.items():
+            runs = shingles(words, n_words)
+            # a run over two texts belongs to neither
+            whole = np.flatnonzero(owner[:len(runs)] == owner[n_words - 1:])
+            runs, own = runs[whole], owner[whole]
+            for template, first, last, share in self._matches(by_size, runs, own, least):
+                text = own[first]
+                a, b = starts[whole[first]] - begins[text], ends[whole[last] + n_words - 1] - begins[text]
+                start = len(data[text][:a].decode())
+                out[text].append((template.name, start, start + len(data[text][a:b].decode()), share))
+        return [whole_notices(x) for x in out]
+
+    @staticmethod
+    def _matches(by_size: dict[int, list[Template]], runs: np.ndarray, own: np.ndarray,
+                 least: float) -> Iterator[tuple[Template, int, int, float]]:
         """(template, first run, last run, containment) of every notice; ``own`` is each run's text."""
         if not len(runs):
             return
         begin = np.flatnonzero(np.diff(own, prepend=-1))
         length = np.diff(begin, append=len(own))
         begin, end = np.repeat(begin, length), np.repeat(begin + length, length)
-        picked = [bands_of(runs, band) for band in range(BANDS)] if max(self.by_size) > 1 else []
-        for size, templates in self.by_size.items():
+        picked = [bands_of(runs, band) for band in range(BANDS)] if max(by_size) > 1 else []
+        for size, templates in by_size.items():
             if size == 1:
                 for i in np.flatnonzero(np.isin(runs, np.concatenate([t.hashes for t in templates]))).tolist():
                     yield from ((t, i, i, 1.0) for t in templates if t.hashes[0] == runs[i])

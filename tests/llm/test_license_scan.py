@@ -9,15 +9,16 @@ def words(text):
     return re.findall(r"[0-9a-z\x80-\U0010ffff]+", "".join(c.lower() if c.isascii() else c for c in text))
 
 
-def runs(text):
+def runs(text, size=5):
     found = words(text)
-    return [tuple(found[i:i + 5]) for i in range(len(found) - 4)]
+    return [tuple(found[i:i + size]) for i in range(len(found) - size + 1)]
 
 
 def holds(text, template, least=0.8):
     """Whether some stretch twice as long as the template holds enough of its runs."""
-    own, size = runs(text), len(set(runs(template)))
-    wanted = set(runs(template))
+    length = min(5, len(words(template)))
+    own, wanted = runs(text, length), set(runs(template, length))
+    size = len(wanted)
     return any(len(wanted & set(own[i:i + size])) >= least * size for i in range(len(own)))
 
 
@@ -46,7 +47,28 @@ def test_notices_are_whole_wherever_they_start():
 
 def test_whole_table(spark, sf_dir):
     rows = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()
-    want = {(r.doc_id, name) for r in rows if re.search("licen[sc]e", r.text or "", re.I)
+    want = {(r.doc_id, name) for r in rows if re.search("licen[sc]e|rights|under|gnu|public|creative", r.text or "", re.I)
             for name, text in TEMPLATES if holds(r.text, text)}
     got = {(r.doc_id, r.license) for r in licensed_documents(spark, sf_dir).collect()}
     assert len(want) > 20 and got == want
+
+
+#: Notices as people write them, with what they state.
+NOTICES = {
+    "All rights reserved.": "All-Rights-Reserved", "Licensed under the MIT License": "MIT", "Released under the MIT License.": "MIT",
+    "This project is available under the MIT license": "MIT", "SPDX-License-Identifier: MIT": "MIT",
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "distributed under the Apache 2.0 license": "Apache-2.0",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    "under the GNU Lesser General Public License, version 2.1": "LGPL-2.1", "GNU Affero General Public License v3.0": "AGPL-3.0",
+    "Released under the BSD 2-Clause License": "BSD-2-Clause"}
+
+
+def test_common_notices(spark, sf_dir):
+    found = Matcher(TEMPLATES).find([f"x\n{notice}\ny" for notice in NOTICES], 0.8)
+    for (notice, name), each in zip(NOTICES.items(), found, strict=True):
+        assert [x[0] for x in each if x[3] == 1] == [name], notice
+    rows = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()
+    want = {(r.doc_id, name) for r in rows for notice, name in NOTICES.items() if notice in (r.text or "")}
+    got = {(r.doc_id, r.license) for r in licensed_documents(spark, sf_dir).collect() if r.containment == 1}
+    assert len({name for _, name in want}) > 4 and got == want
