@@ -30,6 +30,8 @@ TRAINING_TEXTS = 3000
 UNDETERMINED = "und"
 #: Twice the spread of the cosine between a random vector and a prototype.
 LEAST_SCORE = 2 / DIMENSIONS ** 0.5
+#: Trigrams from which a text in a known language is sure to score above chance; a few rare ones can score nothing.
+TELLING_TRIGRAMS = 50
 KNOWN_TRIGRAMS = 200_000
 
 
@@ -146,17 +148,20 @@ def identify(docs: DataFrame, model: Prototypes, id_col: str = "doc_id", text_co
 def keep_identified(docs: DataFrame, model: Prototypes, text_col: str = "text", least: float = LEAST_SCORE) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the model's languages, all columns as they were.
 
-    Rejects texts without letters, and texts no closer to any language than chance. Short texts have low scores
-    in their own language too, so the limit is kept low.
+    Rejects texts without letters, and texts no closer to any language than chance. A text of fewer than
+    ``TELLING_TRIGRAMS`` trigrams can score that low in its own language too, so it only needs letters.
     """
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     column = docs.columns.index(text_col)
 
+    def identified(text: str) -> bool:
+        language, score = sent.value.predict(text)
+        return language != UNDETERMINED and (score >= least or trigrams(text)[1].sum() < TELLING_TRIGRAMS)
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, column):
-            scores = [sent.value.predict(text or "")[1] for text in part.column(column).to_pylist()]
-            yield part.filter(pa.array([score >= least for score in scores], pa.bool_()))
+            yield part.filter(pa.array([identified(text or "") for text in part.column(column).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

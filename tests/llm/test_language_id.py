@@ -1,6 +1,6 @@
 """Held-out accuracy, and odd rows."""
 
-from fleetpulse.llm.language_id import document_languages, fit_prototypes, identify
+from fleetpulse.llm.language_id import document_languages, fit_prototypes, identify, keep_identified
 
 SCHEMA = "doc_id long, text string, lang string, language string"
 
@@ -24,3 +24,13 @@ def test_odd_rows(spark):
     assert got >= {(1, "en"), (2, "de"), (3, "en"), (4, "und"), (5, "und"), (6, "und"), (None, "de"), (7, "en")}
     assert identify(docs.limit(0), fit_prototypes(docs)).count() == 0
     assert {r.language for r in identify(docs, fit_prototypes(docs.limit(0))).collect()} == {"und"}
+
+
+def test_short_texts_are_kept(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    model = fit_prototypes(docs)
+    words = ["A.", "Avec.", "I", "Où?", "Ja.", "Quixotic", "Jazz", "Fjord", "Oxyd", "Yucca", "Kiwi", "Whiskyglas"]
+    short = spark.createDataFrame([(i, word) for i, word in enumerate([*words, "12.", "", None])], "doc_id long, text string")
+    assert {r.text for r in keep_identified(short, model).collect()} == set(words)
+    letters = docs.where("text rlike '[A-Za-z]'")
+    assert keep_identified(letters, model).count() == letters.count()
