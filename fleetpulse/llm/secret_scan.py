@@ -70,6 +70,8 @@ def symbol(char: str) -> str:
 CLASS_SIZE = {"0": 10, "a": 6, "z": 20, "A": 6, "Z": 20}
 #: How often ordinary words use the classes; the share of letters a to f is that of running text.
 WORDS = {"0": 0.02, "a": 0.28, "z": 0.64, "A": 0.01, "Z": 0.03}
+#: The same for words in capitals.
+CAPITALS = {"0": 0.02, "a": 0.01, "z": 0.03, "A": 0.28, "Z": 0.64}
 
 
 class Grammar:
@@ -151,24 +153,28 @@ class Grammar:
     def fit(self, value: str) -> float:
         """Bits per character by which the value fits the grammar better than ordinary words."""
         state, bits = 0, 0.0
+        words = CAPITALS if value.isupper() and not any(c.isdigit() for c in value) else WORDS
         for c in map(symbol, value):
             arc = self.arcs[state].get(c)
             spread = CLASS_SIZE.get(c, 1)
             if arc is None:
                 return -math.inf
-            bits += math.log2(arc[1] / self.visits[state] / spread) - math.log2(WORDS.get(c, 0.002) / spread)
+            bits += math.log2(arc[1] / self.visits[state] / spread) - math.log2(words.get(c, 0.002) / spread)
             state = arc[0]
         return bits / max(1, len(value))
 
 
 def scan(text: str, grammar: Grammar | None, least_fit: float = LEAST_FIT) -> list[tuple[int, str, int]]:
-    """(start, kind, end) of every span by start, then kind; learned spans never overlap the patterns'."""
+    """(start, kind, end) of every span by start, then kind.
+
+    Learned spans never overlap the patterns', and have a letter or digit.
+    """
     found = pattern_spans(text)
     if grammar:
         starts = [start for start, *_ in found]
         reached = [0, *accumulate((end for _, _, end, _ in found), max)]  # by the first n spans
         found += [(m.start(), 3, m.end(), m[0]) for m in CANDIDATE.finditer(text)
-                  if any(c.isdigit() for c in m[0]) and reached[bisect_left(starts, m.end())] <= m.start()
+                  if any(c.isalnum() for c in m[0]) and reached[bisect_left(starts, m.end())] <= m.start()
                   and grammar.fit(m[0]) >= least_fit]
     return [(start, KINDS[kind], end) for start, kind, end, _ in sorted(found)]
 
