@@ -17,7 +17,7 @@ _POS_BITS = 33
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
-    """Add ``name``: 1-based position of each row in ``order`` over the whole frame."""
+    """Add ``name`` (long): 1-based position of each row in ``order`` over the whole frame."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
@@ -32,7 +32,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         "_off", F.coalesce(F.sum("_c").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
     out = ranged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-    return out.withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("int")).drop(
+    return out.withColumn(name, F.col("_off") + F.col("_pos") + 1).drop(
         "_pid", "_pos", "_off", "_mid")
 
 
