@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from fleetpulse.llm.byte_bpe import encode_texts, read_ranks
 from fleetpulse.llm.decontaminate import drop_contaminated
 from fleetpulse.llm.exact_dedup import drop_exact_duplicates
 from fleetpulse.llm.jaccard_join import drop_near_duplicates
@@ -44,9 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, n_tokens, token_ids, text): ids as little-endian unsigned 32-bit integers, and the text they decode to."""
-    ranks = read_ranks()
-    encoded = decode_tokens(encode_texts(docs, ranks).select("doc_id", "token_ids"), ranks)
-    return encoded.select("doc_id", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"), "token_ids",
+    return encode_texts(docs, read_ranks(), decode=True).select("doc_id", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"), "token_ids",
                           F.decode("decoded", "UTF-8").alias("text"))
 
 

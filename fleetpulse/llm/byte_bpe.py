@@ -113,12 +113,16 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.known: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
+        self.forget()
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = np.zeros(max(self.tokens) + 1, np.uint32)
         self.sizes[list(self.tokens)] = [len(token) for token in self.tokens.values()]
 
+    def forget(self) -> None:
+        """Free the remembered pieces."""
+        self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+
     def merge(self, piece: bytes) -> list[int]:
         """The piece's ids: of all neighbours that form a token, the lowest rank merges first."""
         if piece in self.ranks:
@@ -189,7 +193,7 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(2)
+@lru_cache(1)
 def encoder_of(table: bytes) -> Encoder:
     """The encoder of a rank file's content: lines of a base64 token and its rank."""
     lines = (line.split() for line in table.splitlines() if line)
@@ -202,21 +206,25 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """(doc_id, token_ids, token_ends): each whole text's ids and the byte offset where each token ends.
 
     Both are little-endian unsigned 32-bit integers in a binary column; the offsets lead from any
-    range of tokens back to its place in the text. Null and empty texts have no tokens. The rank
-    table, under a megabyte for 50,000 tokens, is sent to the executors once.
+    range of tokens back to its place in the text. With ``decode`` the column decoded follows, the bytes
+    that the ids stand for, from the same worker (see ``decode_tokens``). Null and empty texts have no
+    tokens; every row has its own result, repeated ones too. The rank table, under a megabyte for 50,000
+    tokens, is sent to the executors once.
     """
     table = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(texts: list[str]) -> list[pa.Array]:
         encoder = encoder_of(table.value)
         ids = encoder.encode(texts)
-        return [pa.array(ids, pa.binary()), pa.array(map(encoder.ends, ids), pa.binary())]
+        columns = [ids, map(encoder.ends, ids), *([map(encoder.decode, ids)] if decode else [])]
+        return [pa.array(column, pa.binary()) for column in columns]
 
-    return map_texts(docs, id_col, text_col, encode, "token_ids binary, token_ends binary")
+    return map_texts(docs, id_col, text_col, encode, "token_ids binary, token_ends binary" + ", decoded binary" * decode,
+                     lambda: encoder_of(table.value).forget())
 
 
 def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -236,8 +244,6 @@ def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
-    ranks = read_ranks()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks).select("doc_id", "token_ids")
-    return decode_tokens(encoded, ranks).select(
+    return encode_texts(read_table(spark, data_dir, "documents"), read_ranks(), decode=True).select(
         "doc_id", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -59,19 +59,24 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str,
-              function: Callable[[list[str]], list[pa.Array]], schema: str) -> DataFrame:
+              function: Callable[[list[str]], list[pa.Array]], schema: str,
+              after: Callable[[], None] = lambda: None) -> DataFrame:
     """(doc_id, *schema): a function of many texts at a time; null texts count as empty.
 
     ``function`` runs in the executors' Python workers and returns one array per column of
-    ``schema``, each with a value per text.
+    ``schema``, each with a value per text. ``after`` runs at the end of each task, to free what
+    the function remembers: workers live on and serve other queries.
     """
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            columns = function([x or "" for x in part.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=names)
+        try:
+            for part in text_slices(batches):
+                columns = function([x or "" for x in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=names)
+        finally:
+            after()
 
     names = ["doc_id", *(x.split()[0] for x in schema.split(", "))]
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
