@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.schema import ATTRIBUTE_TYPES, CORRUPT_COLUMN, LINE_SCHEMA, REPORT_COLUMNS
+from fleetpulse.schema import ATTRIBUTE_TYPES, CORRUPT_COLUMN, END_FIELD, LINE_SCHEMA, REPORT_COLUMNS
 
 # Outcomes of line validation, in the order they are tested.
 BLANK = "blank"
@@ -30,34 +30,52 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLU
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# Fields that keep a number or boolean as its JSON text.
+_TEXTS = [name for name, kind in ATTRIBUTE_TYPES.items() if kind == T.StringType()]
+_END = "end of line"
+
+
+def _written(name: str, pattern: str) -> str:
+    """Pattern of a field whose value is written in a given way; as quotes in strings are escaped, it meets keys only."""
+    return rf'"{name}"\s*:\s*{pattern}'
+
+
 def message_column(value: Column) -> Column:
-    """The decoded line: ``messages`` and the corrupt-record column.
+    """The decoded line: ``line``, an array of its values, and the corrupt-record column.
 
-    The parser stops after the first value of a text.  As the only element of an
-    array the message must end where the line ends.
+    The parser stops after the first value of a text.  A closing element behind the message shows that the
+    message ends where its line ends.
     """
-    wrapped = F.concat(F.lit('{"messages":['), value, F.lit("]}"))
+    wrapped = F.concat(F.lit('{"line":['), value, F.lit(f',{{"{END_FIELD}":"{_END}"}}]}}'))
     return F.from_json(wrapped, LINE_SCHEMA, _JSON_OPTIONS)
 
 
-def nested_text(msg: Column) -> Column:
-    """Whether a string field holds an object or array, which the parser keeps as JSON text."""
-    texts = [msg["attributes"][name] for name, kind in ATTRIBUTE_TYPES.items() if kind == T.StringType()]
-    return reduce(Column.__or__, [F.coalesce(
-        text.rlike(r'^(\{\s*["}]|\[)') & F.get_json_object(text, "$").isNotNull(), F.lit(False)) for text in texts])
+def _is_message(line: Column, value: Column) -> Column:
+    """Whether the line is one object with fields of the right types."""
+    msg, end = F.get(line["line"], F.lit(0)), F.get(line["line"], F.lit(1))
+
+    def nested(name: str) -> Column:
+        # The parser keeps an object or array in a text field as text.  Only the line tells it from a string.
+        text = msg["attributes"][name]
+        looks = text.startswith("[") | text.startswith('{"') | (text == "{}")
+        return F.coalesce(looks & value.rlike(_written(name, r"[\[{]")), F.lit(False))
+
+    whole = line[CORRUPT_COLUMN].isNull() & (F.size(line["line"]) == 2) & (end[END_FIELD] == _END) & msg.isNotNull()
+    return F.coalesce(whole, F.lit(False)) & ~reduce(Column.__or__, map(nested, _TEXTS))
+
+
+def _text(msg: Column, name: str, value: Column) -> Column:
+    """A text field.  The parser reformats numbers with a fraction or exponent, so these are read from the line."""
+    text = msg["attributes"][name]
+    number = F.regexp_extract(value, _written(name, r"(-?[0-9][-+.eE0-9]*)"), 1)
+    return F.when(text.contains("."), F.coalesce(F.nullif(number, F.lit("")), text)).otherwise(text)
 
 
-def report_columns(msg: Column) -> list[Column]:
-    """The 17 report columns taken from a decoded message: lat = y, lng = x."""
-    cols = []
-    for name in REPORT_COLUMNS:
-        if name == "lat":
-            cols.append(msg["geometry"]["y"].alias("lat"))
-        elif name == "lng":
-            cols.append(msg["geometry"]["x"].alias("lng"))
-        else:
-            cols.append(msg["attributes"][name].cast(ATTRIBUTE_TYPES[name]).alias(name))
-    return cols
+def report_columns(msg: Column, value: Column) -> list[Column]:
+    """The 17 report columns taken from a decoded message and its line: lat = y, lng = x."""
+    places = {"lat": msg["geometry"]["y"], "lng": msg["geometry"]["x"]}
+    return [(places[name] if name in places else _text(msg, name, value) if name in _TEXTS else msg["attributes"][name]).alias(name)
+            for name in REPORT_COLUMNS]
 
 
 def is_blank(value: Column) -> Column:
@@ -72,28 +90,20 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     blank and malformed lines.  The JSON is parsed once per line.
     """
     value = F.col(value_col)
-    # The parsed message and the blank test come out of a one-element generator
-    # so that they are plain attributes: filters on the outcome cannot be pushed
-    # below it and inline the JSON parse once per reference.  Every line is
-    # parsed exactly once.
-    probe = F.struct(message_column(value).alias("line"), is_blank(value).alias("blank"))
+    # The parsed message and the blank test come out of a one-element generator, so that they are plain
+    # attributes: filters on the outcome cannot be pushed below it and inline the JSON parse once per
+    # reference.  Every line is parsed and tested exactly once.
+    tested = F.transform(F.array(message_column(value)), lambda line: F.when(_is_message(line, value), F.get(line["line"], F.lit(0))))
+    probe = F.struct(F.get(tested, F.lit(0)).alias("message"), is_blank(value).alias("blank"))
     parsed = lines.select("*", F.explode(F.array(probe)).alias("_p"))
-    line = F.col("_p.line")
-    msg = F.get(line["messages"], F.lit(0))
-    blank = F.col("_p.blank")
-    malformed = (msg.isNull() | line[CORRUPT_COLUMN].isNotNull() | (F.size(line["messages"]) != 1)
-                 | nested_text(msg))
-    parsed_ok = ~blank & ~malformed
-    cols = [F.when(parsed_ok, col).alias(name)
-            for col, name in zip(report_columns(msg), REPORT_COLUMNS)]
-    out = parsed.select("*", *cols, blank.alias("_blank"), malformed.alias("_malformed")).drop("_p")
-    outcome = (F.when(F.col("_blank"), BLANK)
-               .when(F.col("_malformed"), MALFORMED)
-               .when(F.col("id").isNull(), NO_ID)
-               .when(F.col("lastupdate").isNull(), NO_TIME)
-               .when(F.col("isinactive").isNull(), NO_ACTIVITY)
+    msg = F.col("_p.message")
+    outcome = (F.when(F.col("_p.blank"), BLANK)
+               .when(msg.isNull(), MALFORMED)
+               .when(msg["attributes"]["id"].isNull(), NO_ID)
+               .when(msg["attributes"]["lastupdate"].isNull(), NO_TIME)
+               .when(msg["attributes"]["isinactive"].isNull(), NO_ACTIVITY)
                .otherwise(OK))
-    return out.withColumn("outcome", outcome).drop("_blank", "_malformed")
+    return parsed.select(*lines.columns, *report_columns(msg, value), outcome.alias("outcome"))
 
 
 def decodable(decoded: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def peak_occupancy(stays: DataFrame, **kw) -> DataFrame:
     """
     place = ["stop", "vtype"]
     spans = stays.select("id", *place, "arrived", F.coalesce("next_started", "departed").alias("until"))
-    s = sequence(spans, ["id", *place], ["arrived", "until"], time_col="arrived", **kw)
+    s = sequence(spans, ["id", *place], ["arrived", "until"], **kw)
     s = add_running(s, "_reached", F.col("until"), "max", include_current=False)
     apart = F.col("_reached").isNull() | (F.col("arrived") > F.col("_reached"))
     s = add_running(s, "_visit", F.when(apart, 1).otherwise(0), "sum")
@@ -102,7 +102,7 @@ def peak_occupancy(stays: DataFrame, **kw) -> DataFrame:
         F.struct(F.col("arrived").alias("at"), F.lit(1).alias("change"), F.col("stays").alias("stays")),
         F.struct(F.col("until").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("stays")))))
     steps = steps.withColumn("leaves", F.col("change") < 0)
-    present = add_running(sequence(steps, place, ["at", "leaves"], time_col="at", **kw), "present", F.col("change"), "sum")
+    present = add_running(sequence(steps, place, ["at", "leaves"], **kw), "present", F.col("change"), "sum")
     peak = F.max(F.struct("present", (-F.col("at")).alias("before")))
     return (present.finish().groupBy(*place).agg(F.sum("stays").alias("stays"), peak.alias("peak"))
             .select(*place, "stays", F.col("peak.present").cast("long").alias("peak_vehicles"),
@@ -123,7 +123,7 @@ def stop_headways(reports: DataFrame, **kw) -> DataFrame:
         same = same & F.col(column).eqNullSafe(F.col(f"{column}_lag1"))
     passages = materialize(s.finish().filter(~same).select(
         "lineid", "finalstopid", F.col("laststopid").alias("stop"), "id", F.col("lastupdate").alias("passed_at")), "passages")
-    s = add_lags(sequence(passages, ["lineid", "finalstopid", "stop"], ["passed_at", "id"], time_col="passed_at", **kw),
+    s = add_lags(sequence(passages, ["lineid", "finalstopid", "stop"], ["passed_at", "id"], **kw),
                  {"id": 1, "passed_at": 1})
     return s.finish().select("lineid", "finalstopid", "stop", "id", "passed_at", F.col("id_lag1").alias("previous_id"),
                              (F.col("passed_at") - F.col("passed_at_lag1")).alias("headway_ms"))

@@ -3,12 +3,13 @@
 Per-vehicle work (delay changes, report gaps, arrival runs) needs each
 vehicle's reports in event order.  A plain ``Window.partitionBy(id)`` sends a
 whole vehicle to one task, and the feed has a placeholder vehicle that carries a
-large share of all rows.  So before ordering, keys whose row count exceeds a
-limit are found with a cheap aggregate and split into contiguous time pieces.
-Each (key, piece) is ordered on its own; what a row needs from earlier pieces
-(its offset in the key, the last few rows before the piece, running sums and
-maxima) is taken from a small per-piece summary table and joined back.  When no
-key is hot the plan is a single window per key.
+large share of all rows.  So the rows per key are counted first.  If a key
+exceeds a limit, all rows are range-partitioned by key and order, which cuts
+large keys into contiguous pieces wherever a partition ends.  Each (key, piece)
+is ordered on its own; what a row needs from earlier pieces (its offset in the
+key, the last few rows before the piece, running sums and maxima) is taken from
+a small per-piece summary table and joined back.  When no key is hot the plan is
+a single window per key.
 """
 
 from __future__ import annotations
@@ -18,15 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.session import HOT_KEY_ROWS_KEY, conf_int
+from fleetpulse.session import HOT_KEY_ROWS_KEY, conf_int, materialize
 
-# Rows per key above which the key is split into time pieces.
+# Rows per key above which keys are split into pieces.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
-# Hot keys up to this count are shipped to executors as a broadcast table.
-MAX_BROADCAST_HOT_KEYS = 10_000
-
-# Quantiles of a hot key's times, from which its cuts are taken.
-QUANTILES = [i / 1000 for i in range(1, 1000)]
 
 PART = "_part"
 RN = "_rn"
@@ -55,37 +51,26 @@ class Sequenced:
         return self.df.drop(PART, RN, "_offset", "_carry", "_cnt")
 
 
-def _hot_pieces(df: DataFrame, key: list[str], time_col: str, max_rows: int) -> DataFrame | None:
-    """Per hot key: the times at which it is cut into pieces of about equally many rows."""
-    stats = (df.groupBy(*key)
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile_approx(time_col, QUANTILES, 10_000).alias("_quantiles"))
-             .filter(F.col("_n") > F.lit(max_rows)))
-    listed = stats.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
-    if not listed:
+def _in_pieces(df: DataFrame, key: list[str], order: list[str], max_rows: int) -> DataFrame | None:
+    """The rows with the piece they belong to, in contiguous pieces of about ``max_rows`` at most; None if no key is that large."""
+    sizes = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("largest"), F.sum("n").alias("rows")).first()
+    if (sizes.largest or 0) <= max_rows:
         return None
-    if len(listed) <= MAX_BROADCAST_HOT_KEYS:
-        hot = F.broadcast(df.sparkSession.createDataFrame(listed, stats.schema))
-    else:
-        hot = stats
-    pieces = F.least(F.ceil(F.col("_n") / F.lit(max_rows)), F.lit(len(QUANTILES) + 1)).cast("int")
-    cuts = F.transform(F.sequence(F.lit(1), pieces - 1), lambda i: F.element_at(
-        "_quantiles", F.ceil(i * F.lit(len(QUANTILES)) / pieces).cast("int")))
-    return hot.select(*key, F.array_distinct(cuts).alias("_cuts"))
-
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sizes.rows // max_rows))
+    ranged = df.repartitionByRange(parts, *order_columns(key), *order_columns(order))
+    return materialize(ranged.withColumn(PART, F.spark_partition_id().cast("long")), "sequence-pieces")
 
-def sequence(df: DataFrame, key: list[str] | str, order: list[str], time_col: str = "lastupdate",
-             max_key_rows: int | None = None, with_count: bool = False) -> Sequenced:
-    """Number each key's rows in ``order`` (1-based ``seq``); optionally add the key's row count ``n``.
 
-    ``time_col`` is a long column, monotone in ``order``, used to cut hot keys into pieces.
-    """
+def sequence(df: DataFrame, key: list[str] | str, order: list[str], max_key_rows: int | None = None,
+             with_count: bool = False) -> Sequenced:
+    """Number each key's rows in ``order`` (1-based ``seq``); optionally add the key's row count ``n``."""
     key = [key] if isinstance(key, str) else list(key)
     spark = df.sparkSession
     if max_key_rows is None:
         max_key_rows = conf_int(spark, HOT_KEY_ROWS_KEY, DEFAULT_HOT_KEY_ROWS)
-    hot = _hot_pieces(df, key, time_col, max_key_rows)
-    if hot is None:
+    parted = _in_pieces(df, key, order, max_key_rows)
+    if parted is None:
         w = Window.partitionBy(*key).orderBy(*order_columns(order))
         out = df.withColumn(PART, F.lit(0).cast("long")).withColumn(RN, F.row_number().over(w))
         out = out.withColumn("seq", F.col(RN))
@@ -93,10 +78,6 @@ def sequence(df: DataFrame, key: list[str] | str, order: list[str], time_col: st
             out = out.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
         return Sequenced(out, key, order, split=False)
 
-    piece = F.size(F.filter("_cuts", lambda cut: cut < F.col(time_col)))
-    parted = (df.join(hot, key, "left")
-              .withColumn(PART, F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(piece).cast("long"))
-              .drop("_cuts"))
     w = Window.partitionBy(*key, PART).orderBy(*order_columns(order))
     parted = parted.withColumn(RN, F.row_number().over(w))
     counts = parted.groupBy(*key, PART).agg(F.count(F.lit(1)).alias("_cnt"))

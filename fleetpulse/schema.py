@@ -44,9 +44,10 @@ MESSAGE_SCHEMA = T.StructType([
         [T.StructField(name, dtype) for name, dtype in ATTRIBUTE_TYPES.items()])),
 ])
 
-# A line as it is parsed: its one message as the element of an array.
+# A line as it is parsed: an array of its one message and a closing element that has only this field.
+END_FIELD = "fleetpulse_end"
 LINE_SCHEMA = T.StructType([
-    T.StructField("messages", T.ArrayType(MESSAGE_SCHEMA)),
+    T.StructField("line", T.ArrayType(T.StructType([*MESSAGE_SCHEMA.fields, T.StructField(END_FIELD, T.StringType())]))),
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 

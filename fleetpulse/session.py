@@ -113,6 +113,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within its filesystem; the target's parents are made."""
+    fs, path = _fs_path(spark, source)
+    _, goal = _fs_path(spark, target)
+    fs.mkdirs(goal.getParent())
+    if not fs.rename(path, goal):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_once(df, path: str, file_format: str = "parquet") -> None:
+    """Write ``df`` to ``path``, unless it is there already.
+
+    The files are written to a folder of their own, two levels up, which is then renamed.  So ``path`` is complete as
+    soon as it can be seen, and a writer that was stopped can simply start again.  This needs a filesystem that
+    renames folders in one step, like HDFS.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return
+    staged = f"{path.rsplit('/', 2)[0]}/_staged/{uuid.uuid4().hex}"
+    df.write.option("maxRecordsPerFile", 0).format(file_format).save(staged)
+    move(spark, staged, path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record that a batch's output is complete)."""
     fs, p = _fs_path(spark, path)

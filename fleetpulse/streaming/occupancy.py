@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.areas import reports_in_areas
-from fleetpulse.session import path_exists
 from fleetpulse.streaming.cleaning import END_OF_INPUT_MS, cleaned_stream
-from fleetpulse.streaming.tasks import WATERMARK_DELAY
+from fleetpulse.streaming.tasks import WATERMARK_DELAY, write_batch_once
 
 
 def occupancy_rows(cleaned: DataFrame, areas: DataFrame) -> DataFrame:
@@ -31,12 +30,8 @@ def occupancy_rows(cleaned: DataFrame, areas: DataFrame) -> DataFrame:
 
 def write_minutes(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Sink: count each closed minute's vehicles and reports per area."""
-    path = f"{out_dir}/batch-{batch_id:09d}"
-    if path_exists(batch.sparkSession, path + "/_SUCCESS"):
-        return
-    (batch.groupBy("area_id", "minute")
-     .agg(F.count(F.lit(1)).alias("vehicles"), F.sum("n").alias("reports"))
-     .write.mode("overwrite").parquet(path))
+    counted = batch.groupBy("area_id", "minute").agg(F.count(F.lit(1)).alias("vehicles"), F.sum("n").alias("reports"))
+    write_batch_once(batch, counted, f"{out_dir}/batch-{batch_id:09d}")
 
 
 def start_occupancy(spark: SparkSession, clean_dir: str, areas: DataFrame, out_dir: str,

@@ -32,6 +32,14 @@ CASES = [
     ('{"attributes": {"id": "1", "isinactive": "false"}}', "no_time"),
     ('{"geometry": null, "attributes": {"id": "1", "lastupdate": 1, "isinactive": "x", '
      '"speed": 30.0, "note": "' + "n" * 5000 + '"}, "type": "Feature"}', "ok"),
+    (GOOD + "]}", "malformed"),
+    (GOOD + '],"x":[{}', "malformed"),
+    (GOOD + ',{"attributes": {}}', "malformed"),
+    (GOOD + " junk", "malformed"),
+    (GOOD + " \t", "ok"),
+    (GOOD.replace('"42"', "[1]"), "malformed"),
+    (GOOD.replace('"42"', '{"a": 1}'), "malformed"),
+    (GOOD.replace('"42"', "01"), "malformed"),
 ]
 
 
@@ -57,6 +65,15 @@ def test_numbers_and_booleans_in_text_fields_keep_their_json_text(spark):
     assert (r.id, r.isinactive) == ("17", "true")
 
 
+@pytest.mark.parametrize("written,text", [
+    ('"[1]"', "[1]"), ('"[]"', "[]"), ('"{}x"', "{}x"), ('"{\\"a\\": 1}"', '{"a": 1}'), ("1.50", "1.50"), ("1e3", "1e3"),
+    ("123456789012345678901234567890", "123456789012345678901234567890"), ("false", "false"), ('"1.50"', "1.50"), ("null", None),
+    ('"\\"id\\": 5"', '"id": 5')])
+def test_text_fields_keep_what_is_written(spark, written, text):
+    first, second = decode.parse_reports(lines_df(spark, [GOOD.replace('"42"', written), GOOD.replace('"12"', written + " ")])).collect()
+    assert (first.id, second.id, second.course) == (text, "42", text)
+
+
 def test_escapes_are_decoded(spark):
     line = '{"attributes": {"id": "1", "linename": "N\\u00e1m\\u011bst\\u00ed"}}'
     assert decode.parse_reports(lines_df(spark, [line])).first().linename == "Náměstí"

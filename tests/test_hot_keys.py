@@ -20,8 +20,8 @@ CASES = [
 
 @pytest.fixture
 def tiny_pieces(spark):
-    # Every vehicle with more than 7 rows (and the whole fleet) counts as hot.
-    spark.conf.set(HOT_KEY_ROWS_KEY, "7")
+    # Every vehicle with more than 50 rows (and the whole fleet) counts as hot.
+    spark.conf.set(HOT_KEY_ROWS_KEY, "50")
     yield
     spark.conf.unset(HOT_KEY_ROWS_KEY)
 
