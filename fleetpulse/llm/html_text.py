@@ -6,9 +6,12 @@ aggregated: text length and punctuation marks, both per block. Each is smoothed
 blocks, the two are fused by multiplication, and paths above a share of the page's spread are
 content. The innermost element around all of their blocks is the content area, unless the page marks its
 article itself. All text of the area is kept, short lists, tables and headings too, and so is a main
-heading above it. Text of the page's frame (menus, headers, footers, sidebars, adverts, notices, forms, reader
-comments) is told by element names, roles and class names, and takes no part. A name doesn't make
-a frame of an element that holds the page's article or most of its text.
+heading above it. Of several articles the longest counts; others are teasers or reader comments. Text of
+the page's frame (menus, headers, footers, sidebars, adverts, notices, forms, reader comments) is told by
+element names, roles and class names, and takes no part. A name doesn't make a frame of an element that
+holds the page's article or most of its text, nor of an article's own header, headings, paragraphs and tables.
+Names that sections of an article can have too ("discussion", "related-work") count only where the text is made of
+links or scraps.
 """
 
 from __future__ import annotations
@@ -45,9 +48,14 @@ FRAME_WORDS = """ad ads advert advertisement sponsored sponsor promo banner nav
     breadcrumbs header masthead footer sidebar aside widget cookie cookies consent notice notification alert modal popup
     overlay newsletter subscribe subscription signup login share sharing social related recommended comments comment
     discussion disqus replies respond pagination pager toolbar skip""".split()
+#: Frame words that parts of an article can be named by.
+UNSURE_WORDS = "alert banner discussion header login menu navigation notice notification related share sharing social subscription widget".split()
+#: Elements that are text of an article, whatever their name.
+TEXT_TAGS = "h1 h2 h3 h4 h5 h6 p table thead tbody tfoot tr td th caption pre blockquote figure figcaption".split()
+#: Characters of an average block, outside links, from which text is no scrap.
+SCRAP = 40
 #: Frame words of elements that can hold more text than the page's content.
-LONG_FRAME_WORDS = """cookie cookies consent modal popup overlay comments comment discussion disqus replies
-    respond""".split()
+LONG_FRAME_WORDS = "cookie cookies consent modal popup overlay comments comment disqus replies respond".split()
 #: Starts of class names that tell how a page is laid out or built, not what the element holds.
 LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:(?:has|no|with|without)[_-]\S+|elementor-widget(?=[\s-]|$))")
 #: Start tags that end an open paragraph, item or cell of the same kind.
@@ -60,7 +68,7 @@ LEAST_SPREAD = 0.3
 #: Share of the page's text from which an element is no frame, whatever its name.
 MOST_TEXT = 0.75
 #: What tells that an element is part of the frame, from none to certain.
-CONTENT, NAMED, NAMED_LONG, FRAME = range(4)
+CONTENT, UNSURE, NAMED, NAMED_LONG, FRAME = range(5)
 
 
 def frame_sign(tag: str, attributes: str) -> int:
@@ -80,7 +88,7 @@ def frame_sign(tag: str, attributes: str) -> int:
         if name in ("class", "id") and tag not in ("html", "body", "main", "article"):
             # side-bar and sideBar are written for sidebar
             if found := NAMES.intersection([*words, *map("".join, pairwise(words))]):
-                sign = max(sign, NAMED_LONG if found.intersection(LONG_FRAME_WORDS) else NAMED)
+                sign = max(sign, NAMED_LONG if found.intersection(LONG_FRAME_WORDS) else NAMED if found.difference(UNSURE_WORDS) else UNSURE)
     return sign
 
 
@@ -172,12 +180,29 @@ def smoothed(values: list[float]) -> list[float]:
     return [sum(w * padded[i + k] for k, w in enumerate(weights)) / sum(weights) for i in range(len(values))]
 
 
+def settle_names(elements: list[Element], blocks: list[tuple[int, str, int]]) -> None:
+    """Decide the signs that depend on where an element stands and what it holds."""
+    article = inherited(elements, [x.tag in ("article", "main") for x in elements])
+    if any(x.sign == UNSURE for x in elements):
+        own = [[0] * len(elements) for _ in range(3)]
+        for i, text, outside in blocks:
+            for count, n in zip(own, (1, len(text), outside), strict=True):
+                count[i] += n
+        many, length, outside = (totals_within(elements, count) for count in own)
+    for i, element in enumerate(elements):
+        if element.sign == UNSURE:
+            element.sign = CONTENT if outside[i] > max(length[i] / 2, SCRAP * many[i]) else NAMED
+        if article[element.parent] and (element.tag == "header" or element.tag in TEXT_TAGS and element.sign < FRAME):
+            element.sign = CONTENT
+
+
 def frames(elements: list[Element], blocks: list[tuple[int, str, int]]) -> list[bool]:
     """Whether each element lies in the page's frame.
 
     A form, or an element named like a frame, can also be wrapped around the content. It is no frame if
     it holds the main element, an article longer than all text outside frames, or most of the text.
     """
+    settle_names(elements, blocks)
     if all(x.sign in (CONTENT, FRAME) for x in elements):
         return inherited(elements, [x.sign == FRAME for x in elements])
     certain = inherited(elements, [x.sign == FRAME for x in elements])
@@ -221,16 +246,40 @@ def content_paths(blocks: list[tuple[int, str]]) -> set[int]:
     return {path for path, score in scores.items() if score >= LEAST_SPREAD * spread}
 
 
+def marked_text(elements: list[Element], blocks: list[tuple[int, str]]) -> list[str]:
+    """The blocks of the article that the page marks, with the title and lead before it; none if it marks none."""
+    own = [0] * len(elements)
+    for i, text in blocks:
+        own[i] += len(text)
+    held = totals_within(elements, own)
+    articles = [i for i, x in enumerate(elements) if x.tag == "article" and held[i]]
+    main = inherited(elements, [x.tag == "main" for x in elements])
+    if not articles:
+        return [text for i, text in blocks if main[i]]
+    # the longest article; one inside it that has most of its text is the article proper, others are comments
+    outer = chosen = max(articles, key=held.__getitem__)
+    around = {chosen}
+    for i in articles:
+        if i > chosen and held[i] > held[chosen] / 2 and inherited(elements, [j == chosen for j in range(len(elements))])[i]:
+            chosen = i
+            around.add(i)
+    inside = inherited(elements, [i == outer for i in range(len(elements))])
+    others = set(articles) - around
+    other = inherited(elements, [i in others for i in range(len(elements))])
+    last = max(place for place, (i, _) in enumerate(blocks) if inside[i])
+    heading = inherited(elements, [x.tag == "h1" for x in elements])
+    titled = any(heading[i] and inside[i] for i, _ in blocks)
+    return [text for place, (i, text) in enumerate(blocks)
+            if not other[i] and (inside[i] or place < last and (main[i] if main[outer] else heading[i] and not titled))]
+
+
 def main_text(page: str) -> str:
     """The page's content blocks in page order, joined by one space; empty if there is none."""
     elements, blocks = text_blocks(page)
     framed = frames(elements, blocks)
     blocks = [(i, text) for i, text, _ in blocks if not framed[i]]
-    # where the page marks its article, content outside it belongs to the frame
-    for mark in ("article", "main"):
-        inside = inherited(elements, [x.tag == mark for x in elements])
-        if marked := [text for i, text in blocks if inside[i]]:
-            return " ".join(marked)
+    if marked := marked_text(elements, blocks):
+        return " ".join(marked)
     if not blocks:
         return ""
     # elements with the same tags from the page down to them share a path
@@ -249,7 +298,7 @@ def main_text(page: str) -> str:
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """(doc_id, text): the main text of every whole page; null and empty pages have empty text."""
+    """(doc_id, text): the main text of every whole page; null and empty pages have empty text, repeated rows each their own."""
     return map_texts(pages, id_col, html_col, lambda texts: [pa.array([main_text(x) for x in texts], pa.string())],
                      "text string")
 

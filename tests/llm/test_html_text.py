@@ -58,6 +58,32 @@ def test_wrappers_named_like_a_frame():
     assert main_text(body(f"<div><p>{text}</p></div>{teaser}")) == text
 
 
+PARAGRAPH = ("A sentence, with marks; and more. " * 9).strip()
+
+
+def test_parts_of_an_article_named_like_a_frame():
+    parts = [(f"<section id=discussion><h2>Discussion</h2><p>{PARAGRAPH}</p></section>", f"Discussion {PARAGRAPH}"),
+             ("<h2 id=related-work>Related work</h2>", "Related work"), ("<h2 class=section-header>Methods</h2>", "Methods"),
+             ("<p class=notice>Mind the gap.</p>", "Mind the gap."), ("<table class=header-table><tr><th>a<td>1</table>", "a 1"),
+             ("<header><h1>Title</h1><p>Lead.</p></header>", "Title Lead."), (f"<div class=related-work><p>{PARAGRAPH}</p></div>", PARAGRAPH),
+             ("<div class=related><ul><li><a href=x>Another story to read</a><li><a href=y>And one more</a></ul></div>", ""),
+             ("<div class=share>Tweet</div><section class=comments><p>" + PARAGRAPH + "</p></section>", ""), ("<footer>By me</footer>", "")]
+    for part, want in parts:
+        for mark in ("article", "main"):
+            page = body(f"<header>Site</header><{mark}><p>{PARAGRAPH}</p>{part}<p>{PARAGRAPH}</p></{mark}><footer>x</footer>")
+            assert main_text(page) == " ".join(filter(None, [PARAGRAPH, want, PARAGRAPH])), part
+
+
+def test_main_article_of_several():
+    article = f"<article><p>{PARAGRAPH}</p></article>"
+    comment = "<article><p>Great post, thanks for it!</p></article>"
+    assert main_text(body(f"<div>{article}</div><div>{comment}{comment}</div>")) == PARAGRAPH
+    assert main_text(body(f"<main><h1>Title</h1><p>Lead.</p>{article}<div>{comment}</div>More</main>")) == f"Title Lead. {PARAGRAPH}"
+    assert main_text(body(f"<h1>Title</h1>{article}")) == f"Title {PARAGRAPH}"
+    assert main_text(body(f"<article><h1>Title</h1>{article}{comment}</article>")) == f"Title {PARAGRAPH}"
+    assert main_text(body(f"<article><h1>Title</h1><p>{PARAGRAPH}</p>{comment}</article>")) == f"Title {PARAGRAPH}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<", "<p", "<!-- open", "</div></p>", "<p>a<p>b", "<script>x", "<a href=\"x>y",
              "<p>" * 3000 + "deep", "<article>" + "<p>long text, here.</p>" * 20_000, "\x00<p>z</p>"]
