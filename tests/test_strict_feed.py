@@ -43,6 +43,21 @@ def test_every_line_of_a_landed_file_has_its_number(spark, tmp_path):
     assert len({r.line_id for r in rows}) == 4
 
 
+def test_large_files_are_read_in_blocks(spark, tmp_path):
+    lines = {name: [f"{name} {i} {'x' * (i % 90)}" for i in range(n)] for name, n in (("a.json", 9000), ("b.json", 1), ("c.json", 4000))}
+    for name, found in lines.items():
+        (tmp_path / name).write_text("\n".join(found))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = read_landed_files(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 5
+        found = rows.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.file_name, r.line_no, r.value) for r in found) == sorted(
+        (name, i, line) for name, texts in lines.items() for i, line in enumerate(texts, 1))
+
+
 def test_all_lines_are_printed(spark, capsys):
     print_lines(spark.range(50).selectExpr("concat('line ', id) as line"))
     assert capsys.readouterr().out.split("\n")[:-1] == [f"line {i}" for i in range(50)]
