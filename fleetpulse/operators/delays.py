@@ -49,8 +49,8 @@ def latest_improvements(reports: DataFrame, **kw) -> DataFrame:
             .select("id", "lastupdate", F.col("delay_lag1").alias("previous_delay"),
                     F.col("delay").alias("current_delay"),
                     (F.col("delay_lag1") - F.col("delay")).alias("improvement")))
-    improving = improving_only(last)
-    return global_row_number(improving, [F.col("improvement").desc(), F.col("id").asc()], "rank")
+    ranked = global_row_number(improving_only(last), [F.col("improvement").desc(), F.col("id").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def with_bucket(changes: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
