@@ -6,6 +6,9 @@ up at least half of it. Each of the MinHash bands then picks the same shingle fr
 template with a chance of at least one half, and all bands miss a notice once in 65,000 times. A template
 of one shingle is looked up directly; one of fewer than five words is a single shingle of its own length.
 
+Whole licences are found by their passages: each body is cut into templates of one size, and passages that follow
+each other in a text, as they do in the licence, make one notice.
+
 Windows that share a band with a template only tell where to look. The text around them is searched for the
 stretches that hold most of the template's shingles. That share, the exact containment, must reach the threshold.
 """
@@ -13,9 +16,11 @@ stretches that hold most of the template's shingles. That share, the exact conta
 from __future__ import annotations
 
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,8 @@ from fleetpulse.llm.words import PLAIN, mixed, shingles, word_hashes
 from fleetpulse.sources.tables import read_table
 
 SHINGLE_WORDS, BANDS, LEAST_CONTAINMENT = 5, 16, 0.8
+#: Words of a passage of a whole licence, and the most characters between passages of one notice.
+PASSAGE_WORDS, PASSAGE_GAP = 40, 400
 
 #: Notices by which texts and files state their licence.
 TEMPLATES = [
@@ -93,6 +100,23 @@ TEMPLATES = [
 ]
 
 
+def license_bodies() -> list[tuple[str, str]]:
+    """(licence, text) of the whole licences that come with this package."""
+    folder = files("fleetpulse.llm") / "licenses"
+    return sorted((file.name.removesuffix(".txt"), file.read_text()) for file in folder.iterdir())
+
+
+def passages(bodies: list[tuple[str, str]]) -> list[tuple[str, str, int]]:
+    """(licence, text, number) of the passages of each body; those that an earlier body has too are left out."""
+    out, met = [], set()
+    for name, body in bodies:
+        words = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", body)
+        own = [" ".join(words[i:i + PASSAGE_WORDS]) for i in range(0, len(words) - PASSAGE_WORDS + 1, PASSAGE_WORDS)]
+        out += [(name, text, i) for i, text in enumerate(own) if text.lower() not in met]
+        met.update(text.lower() for text in own)
+    return out
+
+
 def bands_of(hashes: np.ndarray, band: int) -> np.ndarray:
     """The order in which a band prefers shingles; the smallest value wins."""
     return mixed(hashes + np.uint64((band + 1) * 0xD1342543DE82EF95 % (1 << 64)))
@@ -100,9 +124,12 @@ def bands_of(hashes: np.ndarray, band: int) -> np.ndarray:
 
 @dataclass
 class Template:
+    """``passage`` is the number of a passage in its licence, or none for a notice of its own."""
+
     name: str
     hashes: np.ndarray
     best: list[int]
+    passage: int | None = None
 
 
 def best_stretches(places: list[int], hashes: list[int], size: int, least: float) -> list[tuple[int, int, float]]:
@@ -137,6 +164,19 @@ def best_stretches(places: list[int], hashes: list[int], size: int, least: float
     return out
 
 
+def joined_passages(found: list[tuple[str, int, int, float, int]]) -> list[tuple[str, int, int, float]]:
+    """One match for passages that follow each other as in their licence; its containment counts those missing between."""
+    runs: dict[str, list] = defaultdict(list)
+    for name, start, end, share, number in sorted(found, key=lambda m: (m[1], m[4])):
+        own = runs[name]
+        if own and own[-1][-1][4] < number and start <= own[-1][-1][2] + PASSAGE_GAP:
+            own[-1].append((name, start, end, share, number))
+        else:
+            own.append([(name, start, end, share, number)])
+    return [(name, run[0][1], max(x[2] for x in run), sum(x[3] for x in run) / (run[-1][4] - run[0][4] + 1))
+            for name, own in runs.items() for run in own]
+
+
 def whole_notices(found: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
     """The matches by start; of those of one licence that overlap, the longest."""
     kept: dict[str, list] = defaultdict(list)
@@ -152,15 +192,15 @@ def whole_notices(found: list[tuple[str, int, int, float]]) -> list[tuple[str, i
 class Matcher:
     """Templates by the words in a shingle and the number of shingles, with what each band picks from them."""
 
-    def __init__(self, templates: list[tuple[str, str]]):
+    def __init__(self, templates: list[tuple[str, str]], bodies: list[tuple[str, str]] = ()):
         self.by_words: dict[int, dict[int, list[Template]]] = defaultdict(lambda: defaultdict(list))
-        for name, text in templates:
+        for name, text, passage in [*((name, text, None) for name, text in templates), *passages(bodies)]:
             words = word_hashes(text.encode().lower(), PLAIN)[0]
             if not len(words):
                 raise ValueError(f"the template of {name} has no words")
             n_words = min(SHINGLE_WORDS, len(words))
             found = np.unique(shingles(words, n_words))
-            template = Template(name, found, [int(bands_of(found, b).min()) for b in range(BANDS)])
+            template = Template(name, found, [int(bands_of(found, b).min()) for b in range(BANDS)], passage)
             self.by_words[n_words][len(found)].append(template)
         self.by_words = {n_words: dict(by_size) for n_words, by_size in self.by_words.items()}
 
@@ -171,7 +211,7 @@ class Matcher:
         begins = np.cumsum([0, *(len(x) + 1 for x in data)])
         words, starts, ends = word_hashes(joined, PLAIN)
         owner = np.searchsorted(begins, starts, "right") - 1
-        out = [[] for _ in texts]
+        out, parts = [[] for _ in texts], [[] for _ in texts]
         for n_words, by_size in self.by_words.items():
             runs = shingles(words, n_words)
             # a run over two texts belongs to neither
@@ -181,8 +221,12 @@ class Matcher:
                 text = own[first]
                 a, b = starts[whole[first]] - begins[text], ends[whole[last] + n_words - 1] - begins[text]
                 start = len(data[text][:a].decode())
-                out[text].append((template.name, start, start + len(data[text][a:b].decode()), share))
-        return [whole_notices(x) for x in out]
+                match = template.name, start, start + len(data[text][a:b].decode()), share
+                if template.passage is None:
+                    out[text].append(match)
+                else:
+                    parts[text].append((*match, template.passage))
+        return [whole_notices(x + joined_passages(y)) for x, y in zip(out, parts, strict=True)]
 
     @staticmethod
     def _matches(by_size: dict[int, list[Template]], runs: np.ndarray, own: np.ndarray,
@@ -225,13 +269,13 @@ class Matcher:
 
 
 def find_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_CONTAINMENT,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", bodies: list[tuple[str, str]] | None = None) -> DataFrame:
     """(doc_id, license, start, end, containment): one row per notice found in each whole text.
 
     Offsets count code points, the end is exclusive. Null, empty and unlicensed texts have no rows;
-    rows that repeat in ``docs`` repeat here.
+    rows that repeat in ``docs`` repeat here. ``bodies`` are whole licences, by default those of ``license_bodies``.
     """
-    matcher = docs.sparkSession.sparkContext.broadcast(Matcher(templates))
+    matcher = docs.sparkSession.sparkContext.broadcast(Matcher(templates, license_bodies() if bodies is None else bodies))
     kind = pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("containment", pa.float64())])
 
     def notices(texts: list[str]) -> list[pa.Array]:

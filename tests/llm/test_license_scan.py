@@ -2,7 +2,7 @@
 
 import re
 
-from fleetpulse.llm.license_scan import TEMPLATES, Matcher, find_notices, licensed_documents
+from fleetpulse.llm.license_scan import TEMPLATES, Matcher, find_notices, license_bodies, licensed_documents
 
 
 def words(text):
@@ -45,6 +45,21 @@ def test_notices_are_whole_wherever_they_start():
         assert matcher.find([text], 0.8) == [found]
 
 
+def test_whole_licences_with_edits():
+    matcher, bodies = Matcher(TEMPLATES, license_bodies()), dict(license_bodies())
+    assert len(bodies) >= 6
+    for name, body in bodies.items():
+        edited = " ".join(word if i % 60 else "changed" for i, word in enumerate(body.split(), 1))
+        for text in (body, edited, "intro " * 30 + body.upper() + " outro" * 30):
+            found = max(matcher.find([text], 0.8)[0], key=lambda m: m[2] - m[1])
+            start = text.lower().index(body.split()[0].lower())
+            assert found[0] == name and found[3] > 0.75, name
+            assert found[1] - start < 300 and found[2] > start + min(0.8 * len(text.strip()), len(text.strip()) - 700), name
+    apart = bodies["MIT"].split("\n\n")[-1]
+    assert "MIT" in [x[0] for x in matcher.find([apart], 0.8)[0]]
+    assert matcher.find(["The parties agree that the software is provided for a fee, and that no copies are made. " * 40], 0.8) == [[]]
+
+
 def test_whole_table(spark, sf_dir):
     rows = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()
     want = {(r.doc_id, name) for r in rows if re.search("licen[sc]e|rights|under|gnu|public|creative", r.text or "", re.I)
