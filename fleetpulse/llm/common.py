@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,12 +43,20 @@ def pick_documents(docs: DataFrame, listed: DataFrame, how: str, id_col: str, te
                       how).select("document.*")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on after a task, beside those of other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 #: Text that one slice of an Arrow batch holds, in bytes; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
-    """Each Arrow batch in slices of bounded text, so that work arrays stay small."""
+    """Each Arrow batch in slices of bounded text, so that work arrays stay small; frees memory at the end."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -56,6 +65,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, end - start)
+        del batch
+    release_memory()
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str,
@@ -77,6 +88,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str,
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=names)
         finally:
             after()
+            release_memory()
 
     names = ["doc_id", *(x.split()[0] for x in schema.split(", "))]
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
