@@ -109,21 +109,46 @@ def peak_occupancy(stays: DataFrame, **kw) -> DataFrame:
                     (-F.col("peak.before")).alias("peak_at")))
 
 
-def stop_headways(reports: DataFrame, **kw) -> DataFrame:
-    """Per passage of a vehicle at a stop, the vehicle of the same line and direction before it and the time since.
+PASSAGE = ["lineid", "finalstopid", "laststopid"]
+
+
+def stop_passages(reports: DataFrame, **kw) -> DataFrame:
+    """The first report of each passage: a run of a vehicle's reports with the same line, final stop and last stop.
 
-    A passage is a run of a vehicle's reports with the same line, final stop and last stop;
-    it happens when the run's first report was sent.  Reports without one of these are skipped.
+    Reports without one of these are skipped.
     """
-    run = ["lineid", "finalstopid", "laststopid"]
-    known = reports.dropna(subset=run)
-    s = add_lags(sequence(known, "id", [*SEQUENCE_ORDER, *run], **kw), {c: 1 for c in run})
+    s = add_lags(sequence(reports.dropna(subset=PASSAGE), "id", [*SEQUENCE_ORDER, *PASSAGE], **kw), {c: 1 for c in PASSAGE})
     same = F.lit(True)
-    for column in run:
+    for column in PASSAGE:
         same = same & F.col(column).eqNullSafe(F.col(f"{column}_lag1"))
-    passages = materialize(s.finish().filter(~same).select(
+    return s.finish().filter(~same).select("id", *PASSAGE, "lastupdate", "globalid", "delay")
+
+
+def stop_headways(reports: DataFrame, **kw) -> DataFrame:
+    """Per passage of a vehicle at a stop, the vehicle of the same line and direction before it and the time since.
+
+    A passage happens when its first report was sent; see ``stop_passages``.
+    """
+    passages = materialize(stop_passages(reports, **kw).select(
         "lineid", "finalstopid", F.col("laststopid").alias("stop"), "id", F.col("lastupdate").alias("passed_at")), "passages")
     s = add_lags(sequence(passages, ["lineid", "finalstopid", "stop"], ["passed_at", "id"], **kw),
                  {"id": 1, "passed_at": 1})
     return s.finish().select("lineid", "finalstopid", "stop", "id", "passed_at", F.col("id_lag1").alias("previous_id"),
                              (F.col("passed_at") - F.col("passed_at_lag1")).alias("headway_ms"))
+
+
+def section_delays(reports: DataFrame, **kw) -> DataFrame:
+    """Per line, direction and pair of successive stops: how often it was driven, the mean delay gained and time taken.
+
+    A section lies between two passages of a vehicle that follow each other directly on one trip, so
+    none starts at the trip's final stop.  Reports without a delay are skipped.
+    """
+    passages = materialize(stop_passages(reports.dropna(subset=["delay"]), **kw), "passages")
+    before = [*PASSAGE, "lastupdate", "delay"]
+    s = add_lags(sequence(passages, "id", [*SEQUENCE_ORDER, *PASSAGE], **kw), {c: 1 for c in before})
+    same_trip = ((F.col("lineid") == F.col("lineid_lag1")) & (F.col("finalstopid") == F.col("finalstopid_lag1"))
+                 & (F.col("laststopid_lag1") != F.col("finalstopid")))
+    return (s.finish().filter(same_trip)
+            .groupBy("lineid", "finalstopid", F.col("laststopid_lag1").alias("from_stop"), F.col("laststopid").alias("to_stop"))
+            .agg(F.count(F.lit(1)).alias("passes"), F.avg(F.col("delay") - F.col("delay_lag1")).alias("mean_gain"),
+                 F.avg(F.col("lastupdate") - F.col("lastupdate_lag1")).alias("mean_ms")))

@@ -142,6 +142,11 @@ def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.stop_headways(_active(spark, data_dir))
 
 
+def line_section_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where lines lose time: delay gained and time taken between successive stops, per line and direction."""
+    return runs.section_delays(_active(spark, data_dir))
+
+
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's trips (runs of one final stop) with span, end delay and arrival flag."""
     return runs.trip_summary(_active(spark, data_dir))

@@ -215,3 +215,20 @@ SELECT stop, vtype, stays, max(vehicles) AS peak_vehicles, arg_min(moment, (-veh
 FROM present JOIN (SELECT stop, vtype, count(*) AS stays FROM stays GROUP BY ALL) USING (stop, vtype)
 GROUP BY ALL
 """
+
+LINE_SECTION_DELAYS = """
+WITH r AS (
+  SELECT *, row_number() OVER w AS n, lag(lineid) OVER w AS line0, lag(finalstopid) OVER w AS final0, lag(laststopid) OVER w AS last0
+  FROM positions
+  WHERE lower(isinactive) <> 'true' AND lineid IS NOT NULL AND finalstopid IS NOT NULL AND laststopid IS NOT NULL
+    AND delay IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY lastupdate, globalid NULLS FIRST, delay, lineid, finalstopid, laststopid)
+), sections AS (
+  SELECT lineid, finalstopid, last0 AS from_stop, laststopid AS to_stop, (lineid, finalstopid) = (line0, final0) AS same_trip,
+         delay - lag(delay) OVER p AS gain, lastupdate - lag(lastupdate) OVER p AS ms
+  FROM r WHERE (lineid, finalstopid, laststopid) IS DISTINCT FROM (line0, final0, last0)
+  WINDOW p AS (PARTITION BY id ORDER BY n)
+)
+SELECT lineid, finalstopid, from_stop, to_stop, count(*) AS passes, avg(gain) AS mean_gain, avg(ms) AS mean_ms
+FROM sections WHERE same_trip AND from_stop <> finalstopid GROUP BY ALL
+"""
