@@ -4,11 +4,11 @@ The patterns give three kinds of span: ``assign`` (a value set for a password, s
 API key), ``access`` (an access key id that starts with AKIA) and ``hex`` (a long run of
 hexadecimal digits).
 
-Their values, or any labelled credentials, teach a fourth kind, ``format``. The values form a
+Their values, or any labelled credentials, teach a fourth kind, ``format``. The values of each label form a
 prefix tree whose arcs are character classes. States whose continuations don't differ
 significantly are merged, which turns the tree into a small probabilistic automaton: a grammar of what
-credentials look like. Every other long token of a text is scored by how much likelier the automaton
-makes it than ordinary words do.
+these credentials look like. Every other long token of a text is scored by how much likelier one of the
+automata makes it than ordinary words, names and numbers do.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections import deque
+from collections import defaultdict, deque
 from itertools import accumulate
 
 import pyarrow as pa
@@ -42,8 +42,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 TRAINING_VALUES = 400
 #: Parts in which the values of one kind are first thinned out, so that no task ranks all of them.
 SHARES = 64
-#: Bits per character by which a candidate must fit the grammar better than ordinary words.
-LEAST_FIT = 1.0
+#: Bits by which a whole candidate must fit a grammar better than ordinary tokens.
+LEAST_FIT = 3.0
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -68,10 +68,27 @@ def symbol(char: str) -> str:
 
 #: Characters of each class, over which its probability is spread.
 CLASS_SIZE = {"0": 10, "a": 6, "z": 20, "A": 6, "Z": 20}
-#: How often ordinary words use the classes; the share of letters a to f is that of running text.
-WORDS = {"0": 0.02, "a": 0.28, "z": 0.64, "A": 0.01, "Z": 0.03}
-#: The same for words in capitals.
-CAPITALS = {"0": 0.02, "a": 0.01, "z": 0.03, "A": 0.28, "Z": 0.64}
+#: How often ordinary tokens use the classes: words, words in capitals, numbers. The share of letters a to f is
+#: that of running text. Any sign has the share SIGN.
+ORDINARY = [{"0": 0.02, "a": 0.28, "z": 0.64, "A": 0.01, "Z": 0.03},
+            {"0": 0.02, "a": 0.01, "z": 0.03, "A": 0.28, "Z": 0.64},
+            {"0": 0.9, "a": 0.01, "z": 0.03, "A": 0.01, "Z": 0.03}]
+SIGN = 0.02
+#: Chance that a token changes from one of these to another after any character, as in user_4711 or getURL.
+CHANGE = 0.05
+#: Weight of a class that a state of a grammar has never seen, against its visits.
+UNSEEN = 0.5
+
+
+def ordinary_bits(classes: str) -> float:
+    """Log2 of the chance that an ordinary token, which may change its style on the way, has these classes."""
+    chances, bits = [1 / len(ORDINARY)] * len(ORDINARY), 0.0
+    for c in classes:
+        chances = [x * style.get(c, SIGN) for x, style in zip(chances, ORDINARY, strict=True)]
+        total = sum(chances)
+        bits += math.log2(total)
+        chances = [(1 - CHANGE) * x / total + CHANGE / len(ORDINARY) for x in chances]
+    return bits
 
 
 class Grammar:
@@ -151,31 +168,31 @@ class Grammar:
         self.states = settled
 
     def fit(self, value: str) -> float:
-        """Bits per character by which the value fits the grammar better than ordinary words."""
-        state, bits = 0, 0.0
-        words = CAPITALS if value.isupper() and not any(c.isdigit() for c in value) else WORDS
-        for c in map(symbol, value):
+        """Bits by which the value fits the grammar better than ordinary tokens.
+
+        A class that a state hasn't seen has a small chance there, and the value goes on from where the class first leads.
+        """
+        classes = "".join(map(symbol, value))
+        state, bits = 0, -ordinary_bits(classes)
+        for c in classes:
             arc = self.arcs[state].get(c)
-            spread = CLASS_SIZE.get(c, 1)
-            if arc is None:
-                return -math.inf
-            bits += math.log2(arc[1] / self.visits[state] / spread) - math.log2(words.get(c, 0.002) / spread)
-            state = arc[0]
-        return bits / max(1, len(value))
+            bits += math.log2((arc[1] if arc else UNSEEN) / (self.visits[state] + UNSEEN))
+            state = (arc or self.arcs[0].get(c) or [state])[0]
+        return bits
 
 
-def scan(text: str, grammar: Grammar | None, least_fit: float = LEAST_FIT) -> list[tuple[int, str, int]]:
+def scan(text: str, grammars: list[Grammar], least_fit: float = LEAST_FIT) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every span by start, then kind.
 
     Learned spans never overlap the patterns', and have a letter or digit.
     """
     found = pattern_spans(text)
-    if grammar:
+    if grammars:
         starts = [start for start, *_ in found]
         reached = [0, *accumulate((end for _, _, end, _ in found), max)]  # by the first n spans
         found += [(m.start(), 3, m.end(), m[0]) for m in CANDIDATE.finditer(text)
                   if any(c.isalnum() for c in m[0]) and reached[bisect_left(starts, m.end())] <= m.start()
-                  and grammar.fit(m[0]) >= least_fit]
+                  and any(grammar.fit(m[0]) >= least_fit for grammar in grammars)]
     return [(start, KINDS[kind], end) for start, kind, end, _ in sorted(found)]
 
 
@@ -187,8 +204,7 @@ def known_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return [pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))]
 
     found = (map_texts(docs, id_col, text_col, values, "found array<struct<kind:string,value:string>>")
-             .select(F.explode("found").alias("found")).select("found.*")
-             .withColumn("value", F.substring("value", 1, 256)).distinct())
+             .select(F.explode("found").alias("found")).select("found.*").distinct())
     # a value among the first of its kind is also among the first of its share of the kind
     found = found.withColumn("share", F.pmod(F.xxhash64("value"), F.lit(SHARES)))
     for group in (["kind", "share"], ["kind"]):
@@ -201,15 +217,19 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None, id_col: str = "doc
                  text_col: str = "text") -> DataFrame:
     """(doc_id, spans): every credential of every whole text, as structs of kind, start and end.
 
-    ``labelled`` has a column value with credentials to learn formats from, a bounded table such as
-    that of ``known_credentials``; None or no rows leave the fixed patterns. Offsets count code
-    points, the end is exclusive. Null and empty texts have no spans.
+    ``labelled`` has the columns kind and value: credentials of each kind to learn its format from, a bounded
+    table such as that of ``known_credentials``; None or no rows leave the fixed patterns. Null and empty values
+    are skipped. Offsets count code points, the end is exclusive. Null and empty texts have no spans, and rows
+    that repeat an id each get their own.
     """
-    values = sorted(r.value for r in labelled.select("value").collect() if r.value) if labelled is not None else []
-    grammar = docs.sparkSession.sparkContext.broadcast(Grammar(values) if values else None)
+    values = defaultdict(list)
+    for row in labelled.select("kind", "value").collect() if labelled is not None else []:
+        if row.value:
+            values[row.kind].append(row.value)
+    grammars = docs.sparkSession.sparkContext.broadcast([Grammar(sorted(known)) for known in values.values()])
 
     def spans(texts: list[str]) -> list[pa.Array]:
-        found = [[{"kind": k, "start": a, "end": b} for a, k, b in scan(text, grammar.value)] for text in texts]
+        found = [[{"kind": k, "start": a, "end": b} for a, k, b in scan(text, grammars.value)] for text in texts]
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         return [pa.array(found, pa.list_(kind))]
 
