@@ -1,19 +1,19 @@
 """Finds benchmark texts inside documents with a distributed positional inverted index.
 
 A window is 13 consecutive words of a benchmark item; a shorter item is one window. For each window,
-the two words that are rarest in the documents are its anchors. The index stores postings (word,
-document, position) of the anchor words only, so frequent words cost nothing unless a window has no
-others. Each posting, moved back by the word's place in the item, gives the place where the item
+the three words that are rarest in the documents are its anchors (two for shorter items). The index
+stores postings (word, document, position) of the anchor words only, so frequent words cost nothing unless
+a window has no others. Each posting, moved back by the word's place in the item, gives the place where the item
 would start. Where the moved lists of two anchors meet, the window is compared word by word. Equal
-windows are phrase matches. Places where anchors are a few words off, or other words differ, are
-proximity matches if most of the window's words are near.
+windows are phrase matches. Where anchors are a few words off, or other words differ, a window is a
+proximity match if most of its words stand near their places. A change of any one word can't hide it,
+as two anchors remain.
 
 Items are taken in blocks of bounded size, so any number of them can be searched for.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -29,7 +29,7 @@ from fleetpulse.session import materialize, ship_package
 from fleetpulse.sources.tables import read_table
 
 WINDOW_WORDS = 13
-#: Words by which the anchors of a proximity match may be off, and the share of words it needs.
+#: Words by which those of a proximity match may be off their places, and the share of a window's words it needs.
 SLACK, LEAST_NEAR = 3, 0.8
 #: Characters of the items that are searched for in one pass over the documents, about.
 BLOCK_CHARS = 20_000_000
@@ -57,30 +57,39 @@ class Items:
         return np.array([number.get(w, -1) for w in words(text)], np.int64)
 
     def anchors(self, frequency: np.ndarray) -> list[tuple[int, int, int, bool]]:
-        """(word, item, place in the item, needs no second anchor) of each window's two rarest words."""
-        found = set()
+        """(word, item, place in the item, needs no second anchor) of each window's rarest words that occur at all."""
+        found, frequency = set(), np.where(frequency > 0, frequency, np.iinfo(np.int64).max)
         for k, item in enumerate(self.items):
             size = min(self.window, len(item))
             for start in range(len(item) - size + 1 if size else 0):
-                rarest = start + np.argsort(frequency[item[start:start + size]], kind="stable")[:2]
+                rarest = start + np.argsort(frequency[item[start:start + size]], kind="stable")[:2 + (size == self.window)]
                 found |= {(int(item[i]), k, int(i), len(item) == 1) for i in rarest}
         return sorted(found)
 
     def compare(self, text: np.ndarray, k: int, start: int) -> list[tuple[int, int, int, bool]]:
-        """Matches of item ``k`` in the text where it would start at ``start``: phrases, or else a near one."""
+        """Matches of item ``k`` in the text where it would start at ``start``: phrases, and near windows apart from them."""
         item = self.items[k]
-        first, last = max(0, -start), min(len(item), len(text) - start)
-        equal = np.concatenate(([0], text[start + first:start + last] == item[first:last], [0]))
-        edges = np.flatnonzero(np.diff(equal))
         size = min(self.window, len(item))
-        found = [(k, start + first + int(a), start + first + int(b), True)
-                 for a, b in edges.reshape(-1, 2) if b - a >= size]
-        if found or last - first < size:
-            return found
-        span = (max(0, start), min(len(text), start + len(item)))
-        near = Counter(text[max(0, span[0] - SLACK):span[1] + SLACK].tolist())
-        shared = sum((Counter(item.tolist()) & near).values())
-        return [(k, *span, False)] if shared >= LEAST_NEAR * len(item) else []
+
+        def equal(start: int) -> np.ndarray:
+            """Which words of the item stand in the text when it starts at ``start``."""
+            first, last = np.clip([-start, len(text) - start], 0, len(item))
+            same = np.zeros(len(item), bool)
+            same[first:last] = text[start + first:start + last] == item[first:last]
+            return same
+
+        exact = [(a, b) for a, b in _runs(equal(start)) if b - a >= size]
+        near = np.any([equal(start + shift) for shift in range(-SLACK, SLACK + 1)], axis=0)
+        windows = np.convolve(near, np.ones(size, np.int64), "valid") >= LEAST_NEAR * size
+        stretches = [(a, b + size - 1) for a, b in _runs(windows)]
+        found = [(k, start + a, start + b, True) for a, b in exact]
+        return found + [(k, max(0, start + a), min(len(text), start + b), False) for a, b in stretches
+                        if all(b <= c or d <= a for c, d in exact)]
+
+
+def _runs(flags: np.ndarray) -> list[list[int]]:
+    """[start, end] of each run of true values."""
+    return np.flatnonzero(np.diff(np.concatenate(([0], flags.astype(np.int8), [0])))).reshape(-1, 2).tolist()
 
 
 def _word_frequencies(docs: DataFrame, block, count: int) -> np.ndarray:
@@ -132,7 +141,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """(doc_id, text_key, n_words, matches) of every row of ``docs``; text_key is a hash of the text.
 
     ``matches`` is an array of (item_id as a string, start, end, exact): exact ones are maximal runs of
-    words equal to the item's that hold at least one window, others are proximity matches. Positions
+    words equal to the item's that hold at least one window, others are stretches of near windows. Positions
     count words, the end is exclusive. Null and empty texts have no words and match nothing, whether
     document or item; repeated rows each get their row.
     """

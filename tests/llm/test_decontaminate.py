@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from fleetpulse.llm.decontaminate import benchmark_contamination, contamination, find_items
+from fleetpulse.llm.decontaminate import Items, benchmark_contamination, contamination, find_items
 
 CHANCE = random.Random(2)
 
@@ -61,6 +61,44 @@ def test_proximity(spark):
     assert found[2] == [] and found[1] and all(m.item_id == "7" and not m.exact for m in found[1])
 
 
+def near_places(text, item, start, size):
+    """Places in the item that lie in a window of which four fifths stand within three words of their places."""
+    near = [any(0 <= start + i + d < len(text) and text[start + i + d] == item[i] for d in range(-3, 4)) for i in range(len(item))]
+    return {i + j for i in range(len(item) - size + 1) if sum(near[i:i + size]) >= 0.8 * size for j in range(size)}
+
+
+def test_near_windows_against_a_direct_search():
+    seen = 0
+    for _ in range(2000):
+        item = [f"v{CHANCE.randrange(40)}" for _ in range(CHANCE.choice([2, 5, 13, 20, 40]))]
+        text = [f"v{CHANCE.randrange(40)}" for _ in range(CHANCE.randrange(30))] + item[CHANCE.randrange(len(item)):]
+        for _ in range(CHANCE.randrange(4)):
+            text[CHANCE.randrange(len(text))] = "other"
+        start = CHANCE.randrange(-len(item), len(text))
+        items = Items([" ".join(item)], 13)
+        size = min(13, len(item))
+        found = items.compare(items.numbers(" ".join(text)), 0, start)
+        places = {i for i in near_places(text, item, start, size) if 0 <= start + i < len(text)}
+        assert {i - start for _, a, b, _ in found for i in range(a, b)} <= places
+        if not any(exact for *_, exact in found):
+            assert {i - start for _, a, b, _ in found for i in range(a, b)} == places
+            seen += bool(places)
+    assert seen > 50
+
+
+def test_edited_passage_of_a_long_item(spark):
+    item = [f"word{i}" for i in range(60)]
+    rows = []
+    for at in range(0, 48, 6):
+        passage = item[at:at + 13]
+        passage[at // 4] = "changed"
+        rows.append((at, " ".join(["some", "text", *passage, "and", "more"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_items(docs, spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")).collect()
+    assert len(found) == len(rows)
+    assert all(any(m.start <= 2 and m.end >= 15 and not m.exact for m in r.matches) for r in found)
+
+
 def test_whole_table(spark, sf_dir):
     docs, items = ([tuple(r) for r in spark.read.parquet(f"{sf_dir}/{t}.parquet").select(k, "text").collect()]
                    for t, k in (("documents", "doc_id"), ("benchmark", "item_id")))
