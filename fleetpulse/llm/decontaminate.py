@@ -1,13 +1,12 @@
 """Finds benchmark texts inside documents with a distributed positional inverted index.
 
 A window is 13 consecutive words of a benchmark item; a shorter item is one window. For each window,
-the three words that are rarest in the documents are its anchors (two for shorter items). The index
-stores postings (word, document, position) of the anchor words only, so frequent words cost nothing unless
-a window has no others. Each posting, moved back by the word's place in the item, gives the place where the item
+the two words that are rarest in the documents are its anchors. The index stores postings (word,
+document, position) of the anchor words only, so frequent words cost nothing unless a window has no
+others. Each posting, moved back by the word's place in the item, gives the place where the item
 would start. Where the moved lists of two anchors meet, the window is compared word by word. Equal
 windows are phrase matches. Where anchors are a few words off, or other words differ, a window is a
-proximity match if most of its words stand near their places. A change of any one word can't hide it,
-as two anchors remain.
+proximity match if most of its words stand near their places. An edit of the anchors themselves can hide it.
 
 Items are taken in blocks of bounded size, so any number of them can be searched for.
 """
@@ -57,12 +56,12 @@ class Items:
         return np.array([number.get(w, -1) for w in words(text)], np.int64)
 
     def anchors(self, frequency: np.ndarray) -> list[tuple[int, int, int, bool]]:
-        """(word, item, place in the item, needs no second anchor) of each window's rarest words that occur at all."""
-        found, frequency = set(), np.where(frequency > 0, frequency, np.iinfo(np.int64).max)
+        """(word, item, place in the item, needs no second anchor) of each window's two rarest words."""
+        found = set()
         for k, item in enumerate(self.items):
             size = min(self.window, len(item))
             for start in range(len(item) - size + 1 if size else 0):
-                rarest = start + np.argsort(frequency[item[start:start + size]], kind="stable")[:2 + (size == self.window)]
+                rarest = start + np.argsort(frequency[item[start:start + size]], kind="stable")[:2]
                 found |= {(int(item[i]), k, int(i), len(item) == 1) for i in rarest}
         return sorted(found)
 

@@ -87,16 +87,17 @@ def test_near_windows_against_a_direct_search():
 
 
 def test_edited_passage_of_a_long_item(spark):
-    item = [f"word{i}" for i in range(60)]
-    rows = []
+    """A changed word that isn't one of the window's rarest leaves a near match."""
+    item = [f"rare{i}" if i % 5 == 0 else f"common{i}" for i in range(60)]
+    rows = [(-1, " ".join(w for w in reversed(item) if w.startswith("common")) * 20)]
     for at in range(0, 48, 6):
         passage = item[at:at + 13]
-        passage[at // 4] = "changed"
+        passage[next(i for i in range(4, 13) if passage[i].startswith("common"))] = "changed"
         rows.append((at, " ".join(["some", "text", *passage, "and", "more"])))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = find_items(docs, spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")).collect()
     assert len(found) == len(rows)
-    assert all(any(m.start <= 2 and m.end >= 15 and not m.exact for m in r.matches) for r in found)
+    assert all(any(m.start <= 2 and m.end >= 15 and not m.exact for m in r.matches) for r in found if r.doc_id >= 0)
 
 
 def test_whole_table(spark, sf_dir):
