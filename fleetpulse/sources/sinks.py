@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import lzma
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fleetpulse.session import ship_package
+
 
 def task_folder(out_dir: str, task: int) -> str:
     return f"{out_dir.rstrip('/')}/task{task}"
@@ -21,7 +28,19 @@ def write_lines(lines: DataFrame, out_dir: str, task: int, mode: str = "errorife
     return path
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each batch of lines, compressed."""
+    for batch in batches:
+        if batch.num_rows:
+            text = "".join(f"{line}\n" for line in batch.column("line").to_pylist())
+            yield pa.RecordBatch.from_pydict({"block": [lzma.compress(text.encode(), preset=1)]})
+
+
 def print_lines(lines: DataFrame) -> None:
-    """Print every line on the console alongside the file sink, fetched one partition at a time."""
-    for row in lines.select("line").toLocalIterator():
-        print(row.line)
+    """Print every line on the console alongside the file sink, fetched one partition at a time.
+
+    Lines travel in compressed blocks. A block is printed at once, so that tasks that print at the same time don't mix their lines.
+    """
+    ship_package(lines.sparkSession)
+    for row in lines.select("line").mapInArrow(_packed, "block binary").toLocalIterator():
+        sys.stdout.write(lzma.decompress(row.block).decode())
