@@ -7,8 +7,6 @@ and the state table only ever moves a vehicle forward in event order.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +14,6 @@ from fleetpulse.schema import REPORT_COLUMNS
 from fleetpulse.session import materialize
 
 
-def _same_report(left: str, right: str):
-    return reduce(lambda a, b: a & b,
-                  [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in REPORT_COLUMNS])
-
-
 def first_landings(reports: DataFrame) -> DataFrame:
     """Collapse identical reports to their earliest landing (landed_at, then line_id).
 
@@ -40,10 +33,11 @@ def new_archive_rows(archive: DataFrame, feed_reports: DataFrame) -> DataFrame:
     Among repeats in the feed only the earliest landing is kept; received_at is
     the landing time.
     """
-    firsts = first_landings(feed_reports).select(
-        *REPORT_COLUMNS, F.col("landed_at").alias("received_at"))
-    held = archive.select(*REPORT_COLUMNS)
-    return firsts.alias("n").join(held.alias("a"), _same_report("n", "a"), "left_anti")
+    landed = feed_reports.select(*REPORT_COLUMNS, F.col("landed_at").alias("received_at"), F.lit(False).alias("held"))
+    held = archive.select(*REPORT_COLUMNS, F.lit(None).cast("timestamp").alias("received_at"), F.lit(True).alias("held"))
+    # Equal reports meet in one group, from the archive and the feed alike, so each is shuffled once.
+    reports = landed.unionByName(held).groupBy(*REPORT_COLUMNS).agg(F.min("received_at").alias("received_at"), F.max("held").alias("held"))
+    return reports.filter(~F.col("held")).drop("held")
 
 
 def merge_into_archive(spark, archive_path: str, feed_reports: DataFrame) -> int:

@@ -3,7 +3,7 @@
 Each micro-batch of landed lines is decoded; rejected lines go to a quarantine
 table; reports that neither the archive nor an earlier line holds (all 17
 columns equal, nulls equal) are appended with their landing time as
-``received_at``.  Late reports are kept.  The anti-join reads only the archive
+``received_at``.  Late reports are kept.  The comparison reads only the archive
 rows in the batch's event-time range, and a batch already appended is skipped,
 so restarts never add a report twice.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import decode
 from fleetpulse.operators.archive import new_archive_rows
 from fleetpulse.schema import REPORT_COLUMNS
-from fleetpulse.session import path_exists, touch
+from fleetpulse.session import path_exists, spread, touch
 
 
 def append_batch(batch: DataFrame, batch_id: int, archive_path: str, work_dir: str) -> None:
@@ -26,8 +26,7 @@ def append_batch(batch: DataFrame, batch_id: int, archive_path: str, work_dir: s
     if path_exists(spark, marker):
         return
     decoded_path = f"{work_dir}/decoded/batch-{batch_id:09d}"
-    spread = batch.repartition(spark.sparkContext.defaultParallelism)
-    decode.decode_lines(spread).write.mode("overwrite").parquet(decoded_path)
+    decode.without_text(decode.decode_lines(spread(batch))).write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
     decode.rejected_lines(decoded).write.mode("overwrite").parquet(
         f"{work_dir}/quarantine/batch-{batch_id:09d}")
