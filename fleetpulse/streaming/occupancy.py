@@ -1,9 +1,9 @@
 """Area occupancy on the live feed: distinct active vehicles per area and minute.
 
 The cleaned stream (on-time reports only) is matched against the static
-area table and reduced in state to one row per (area, minute,
-vehicle).  A minute leaves the state whole once the watermark passes its end,
-so the sink counts its vehicles and reports per area; each minute is emitted once.
+area table and reduced in state to a few entries per (area, minute), each with its
+share of the vehicles.  A minute leaves the state whole once the watermark passes its end,
+so the sink adds up its vehicles and reports per area; each minute is emitted once.
 """
 
 from __future__ import annotations
@@ -15,22 +15,26 @@ from fleetpulse.operators.areas import reports_in_areas
 from fleetpulse.streaming.cleaning import END_OF_INPUT_MS, cleaned_stream
 from fleetpulse.streaming.tasks import WATERMARK_DELAY, write_batch_once
 
+# State entries that share the vehicles of an area and minute.  Fixed for the life of a checkpoint.
+VEHICLE_SHARES = 8
+
 
 def occupancy_rows(cleaned: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per (area, minute, vehicle): reports inside, emitted when the minute closes."""
+    """Per area, minute and share of the vehicles: distinct vehicles and reports inside, emitted when the minute closes."""
     timed = (cleaned.filter(~F.col("late"))
              .withColumn("ts", F.timestamp_millis("lastupdate"))
              .withWatermark("ts", WATERMARK_DELAY))
     live = timed.filter(F.col("ts") < F.timestamp_millis(F.lit(END_OF_INPUT_MS)))
     inside = reports_in_areas(live.select("id", "lat", "lng", "ts"), areas)
-    per_vehicle = (inside.groupBy("area_id", F.window("ts", "1 minute"), "id")
-                   .agg(F.count(F.lit(1)).alias("n")))
-    return per_vehicle.select("area_id", F.col("window.start").alias("minute"), "id", "n")
+    share = F.pmod(F.xxhash64("id"), F.lit(VEHICLE_SHARES)).alias("share")
+    shares = (inside.groupBy("area_id", F.window("ts", "1 minute"), share)
+              .agg(F.collect_set("id").alias("ids"), F.count(F.lit(1)).alias("reports")))
+    return shares.select("area_id", F.col("window.start").alias("minute"), F.size("ids").alias("vehicles"), "reports")
 
 
 def write_minutes(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Sink: count each closed minute's vehicles and reports per area."""
-    counted = batch.groupBy("area_id", "minute").agg(F.count(F.lit(1)).alias("vehicles"), F.sum("n").alias("reports"))
+    counted = batch.groupBy("area_id", "minute").agg(F.sum("vehicles").alias("vehicles"), F.sum("reports").alias("reports"))
     write_batch_once(batch, counted, f"{out_dir}/batch-{batch_id:09d}")
 
 
