@@ -56,6 +56,17 @@ def test_vehicles_are_followed_across_batches(spark):
         assert past.agg(F.sum("seen")).first()[0] == reports.count()
 
 
+def test_waiting_reports_share_state(spark):
+    root = new_run_dir(spark, "waiting_test")
+    # Made up for the test: 300 vehicles that report in the same ten seconds.
+    message = F.format_string('{"attributes": {"id": "%d", "lastupdate": 1772400000000, "isinactive": "false", "delay": 1.0}}', "line_id")
+    cleaning.clean_batch(made_up_lines(spark, 300).withColumn("value", message), 0, f"{root}/clean")
+    query = tasks.start_task(spark, 3, f"{root}/clean", f"{root}/out", f"{root}/ckpt")
+    query.awaitTermination()
+    entries = max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators)
+    assert 0 < entries <= 32
+
+
 def test_vehicles_of_a_minute_share_state(spark):
     areas = spark.createDataFrame([(1, "a", 0.0, 1.0, 0.0, 1.0)], "area_id int, name string, lat_min double, lat_max double, lng_min double, lng_max double")
     cleaned = spark.range(600).select((F.col("id") % 200).cast("string").alias("id"), F.lit(0.5).alias("lat"), F.lit(0.5).alias("lng"),
