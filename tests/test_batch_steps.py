@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import decode
@@ -67,6 +68,17 @@ def test_waiting_reports_share_state(spark):
     assert 0 < entries <= 32
 
 
+@pytest.mark.parametrize("task", [3])
+def test_waiting_batches_are_taken_up_together(spark, task):
+    root = new_run_dir(spark, "backlog_test")
+    lines = made_up_lines(spark, 300)
+    for number in range(3):
+        cleaning.clean_batch(lines.filter(F.floor(F.col("line_id") / 100) == number), number, f"{root}/clean")
+    query = tasks.start_task(spark, task, f"{root}/clean", f"{root}/out", f"{root}/ckpt")
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+
+
 def test_vehicles_of_a_minute_share_state(spark):
     areas = spark.createDataFrame([(1, "a", 0.0, 1.0, 0.0, 1.0)], "area_id int, name string, lat_min double, lat_max double, lng_min double, lng_max double")
     cleaned = spark.range(600).select((F.col("id") % 200).cast("string").alias("id"), F.lit(0.5).alias("lat"), F.lit(0.5).alias("lng"),
