@@ -57,6 +57,17 @@ def test_vehicles_are_followed_across_batches(spark):
         assert past.agg(F.sum("seen")).first()[0] == reports.count()
 
 
+def test_remembered_reports_fit_their_files(spark):
+    out = new_run_dir(spark, "followed_test")
+    cleaning.clean_batch(made_up_lines(spark, 500), 0, out)
+    cleaning.close_input(spark, out)
+    tasks.start_task(spark, 5, out, f"{out}/followed", f"{out}/ckpt").awaitTermination()
+    files = spark.read.parquet(f"{out}/followed/past/*").select(F.col("_metadata.file_path").alias("file")).distinct()
+    per_batch = files.groupBy(F.regexp_extract("file", r"batch-\d+", 0)).count().collect()
+    # A handful of vehicles takes one file, however many partitions the stream's state has.
+    assert per_batch and all(row["count"] == 1 for row in per_batch)
+
+
 def test_waiting_reports_share_state(spark):
     root = new_run_dir(spark, "waiting_test")
     # Made up for the test: 300 vehicles that report in the same ten seconds.
